@@ -57,24 +57,40 @@ def _not_null(*cols: str) -> Column:
     return cond
 
 
+def first_arrivals(table: DataFrame, key: str, columns: Sequence[str],
+                   arrival: str = "received_at") -> DataFrame:
+    """One row per ``key``: the copy that arrived first, with ``columns``.
+
+    Copies delivered at the same instant are identical; should redeliveries
+    disagree, the earliest arrival wins and remaining ties go to the smallest
+    values, nulls first, so the choice never depends on partitioning. Without
+    an ``arrival`` column any copy is kept.
+    """
+    if arrival not in table.columns:
+        return table.select(key, *columns).dropDuplicates([key])
+    first = F.min(F.struct(F.col(arrival), *[F.col(c) for c in columns])).alias("_first")
+    return table.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
 def distinct_conversions(
     conversions: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     conversion_id: str = "conversion_id",
     time: str = "ts_ms",
     ip: str = "ip",
+    arrival: str = "received_at",
 ) -> DataFrame:
-    """One row per conversion id with the columns attribution needs, parsed once.
+    """One row per conversion id (its first arrival) with the columns attribution needs.
 
     Columns: conversion_id, v_time, v_ip, the key columns, v_ipv4 (never null),
     v_family (null when the address is null), v_octets, v_parts.
     """
-    base = conversions.select(
+    base = first_arrivals(conversions, conversion_id, [time, ip, *keys], arrival).select(
         F.col(conversion_id).alias("conversion_id"),
         F.col(time).alias("v_time"),
         F.col(ip).alias("v_ip"),
         *[F.col(k) for k in keys],
-    ).dropDuplicates(["conversion_id"])
+    )
     return base.select(
         "*",
         is_ipv4("v_ip").alias("v_ipv4"),
@@ -111,7 +127,7 @@ def eligible_clicks(
 
 
 def winnable_clicks(clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                    salts: int = FRONTIER_SALTS) -> DataFrame:
+                    salts: int = FRONTIER_SALTS, bounded_lookback: bool = False) -> DataFrame:
     """Clicks of :func:`eligible_clicks` shape that can still win some conversion.
 
     Within one (keys, address) group a click can win only if every click that
@@ -120,6 +136,10 @@ def winnable_clicks(clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     clicks per salt, and a second running minimum over the few survivors
     finishes the job exactly: a click dominated inside its salt is dominated
     overall.
+
+    With a bounded look-back an earlier click can leave the window while a
+    later one is still inside it, so only the equal-instant collapse is exact
+    and it is the only reduction applied.
     """
     group = [f"c_{k}" for k in keys] + ["c_ip"]
     collapsed = clicks.groupBy(*group, "c_time").agg(
@@ -127,6 +147,8 @@ def winnable_clicks(clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
         F.first("c_ipv4").alias("c_ipv4"),
         F.first("c_family").alias("c_family"),
     )
+    if bounded_lookback:
+        return collapsed
 
     def frontier(df: DataFrame, partition: list) -> DataFrame:
         w = (
@@ -216,7 +238,10 @@ def attribute(
     keys = list(keys)
     conv = distinct_conversions(conversions, keys, conversion_id, time, ip)
     reduced = _parsed_clicks(
-        winnable_clicks(eligible_clicks(clicks, keys, click_id, time, ip), keys)
+        winnable_clicks(
+            eligible_clicks(clicks, keys, click_id, time, ip), keys,
+            bounded_lookback=lookback is not None,
+        )
     )
     conv_b, clicks_b = _with_lookback_buckets(conv, reduced, lookback)
     cond = _pair_condition(keys, "v_family", "c_family", lookback) & (

@@ -18,12 +18,13 @@ def dedupe_clicks(clicks: DataFrame, key: str = "click_id") -> DataFrame:
 def dedupe_conversions(
     conversions: DataFrame, key: str = "conversion_id", arrival: str = "received_at"
 ) -> DataFrame:
-    """One row per ``conversion_id`` carrying the earliest arrival time of its copies.
+    """One row per ``conversion_id``: its first-arrived copy, with that earliest arrival time.
 
-    Redeliveries agree on every other column, so those are taken from any copy.
+    Redeliveries agree on every other column; should they not, the first
+    arrival's values are kept (ties to the smallest values, nulls first).
     """
     others = [c for c in conversions.columns if c not in (key, arrival)]
-    aggs = [F.first(c, ignorenulls=False).alias(c) for c in others]
-    return conversions.groupBy(key).agg(*aggs, F.min(arrival).alias(arrival)).select(
-        *conversions.columns
+    first = F.min(F.struct(F.col(arrival), *[F.col(c) for c in others])).alias("_first")
+    return conversions.groupBy(key).agg(first).select(
+        *[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in conversions.columns]
     )

@@ -1,6 +1,10 @@
 -- Closest earlier matching click per distinct conversion, by brute force over all pairs.
 WITH conv AS (
-  SELECT DISTINCT conversion_id, ts_ms, ip, ad_id, user_agent FROM ad_conversions
+  SELECT conversion_id, ts_ms, ip, ad_id, user_agent FROM (
+    SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY received_at, ts_ms NULLS FIRST,
+      ip NULLS FIRST, ad_id NULLS FIRST, user_agent NULLS FIRST) AS first_arrival
+    FROM ad_conversions
+  ) WHERE first_arrival = 1
 ),
 cv AS (
   SELECT *,

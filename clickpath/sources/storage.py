@@ -61,19 +61,20 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     replace_partitions_only: bool = False,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Overwrite a Parquet table and return a reader over what was written.
+    """Overwrite a table (Parquet by default) and return a reader over what was written.
 
     With ``replace_partitions_only`` only the partitions present in ``df`` are
     replaced and every other partition is left as it was.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.save(path)
+    return df.sparkSession.read.format(fmt).load(path)
 
 
 def _table_name(name: str) -> str:
