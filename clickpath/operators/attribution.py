@@ -228,12 +228,15 @@ def attribute(
     click_id: str = "click_id",
     time: str = "ts_ms",
     ip: str = "ip",
+    with_rank: bool = False,
 ) -> DataFrame:
     """Winning click per distinct conversion.
 
     Columns: conversion_id, click_id, distance, is_ipv4, has_ip; ``click_id``
     and ``distance`` are null when no click is eligible, ``is_ipv4`` describes
-    the conversion's address and ``has_ip`` whether it has one.
+    the conversion's address and ``has_ip`` whether it has one. With
+    ``with_rank`` the exact integer distance key ``rank_key`` is added, which
+    orders winners found in separate runs the same way this run would.
     """
     keys = list(keys)
     conv = distinct_conversions(conversions, keys, conversion_id, time, ip)
@@ -270,6 +273,7 @@ def attribute(
         "distance",
         F.col("v_ipv4").alias("is_ipv4"),
         F.col("v_ip").isNotNull().alias("has_ip"),
+        *(["rank_key"] if with_rank else []),
     )
 
 
