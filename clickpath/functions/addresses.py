@@ -56,10 +56,10 @@ def segments(ip: Column | str) -> Column:
 def ipv4_squared_distance(conv_octets: Column | str, click_octets: Column | str) -> Column:
     """Exact weighted squared octet distance as BIGINT."""
     a, b = _col(conv_octets), _col(click_octets)
-    terms = [
-        F.lit(w).cast("bigint") * F.pow(a[i] - b[i], 2).cast("bigint")
-        for i, w in enumerate(IPV4_OCTET_WEIGHTS)
-    ]
+    terms = []
+    for i, w in enumerate(IPV4_OCTET_WEIGHTS):
+        diff = (a[i] - b[i]).cast("bigint")
+        terms.append(F.lit(w).cast("bigint") * diff * diff)
     total = terms[0]
     for t in terms[1:]:
         total = total + t

@@ -23,8 +23,10 @@ is eligible whenever it is, is equally close, and wins the tie. The reduction
 runs in two salted window passes so that a hot bot address never lands in one
 task whole. The conversions are then left-joined to the reduced clicks on
 (keys, address family) with the time condition as a residual, and the top-1
-window is partitioned by the join keys plus the conversion id, so it reuses
-the join's partitioning and Spark inserts a partial group limit before it.
+window over the conversion id sees only numeric columns; Spark inserts a
+partial group limit before its shuffle, so each map task forwards one row per
+conversion. Join and window keys lead with a 64-bit hash of the text keys so
+sorts compare longs first.
 """
 
 from __future__ import annotations
@@ -44,10 +46,16 @@ from clickpath.functions.addresses import (
     segments,
 )
 from clickpath.functions.logs import is_ipv4
+from clickpath.sources.storage import cut_lineage
 
 DEFAULT_KEYS = ("ad_id", "user_agent")
 # Salt buckets of the click reduction; a hot address is spread over this many tasks.
 FRONTIER_SALTS = 32
+# Join keys whose (conversions x clicks) exceeds this are split over several tasks.
+HOT_KEY_PAIRS = 250_000
+MAX_SALTS = 256
+# The hot-key table is broadcast only up to this many rows.
+HOT_KEY_BROADCAST_ROWS = 100_000
 
 
 def _not_null(*cols: str) -> Column:
@@ -106,21 +114,22 @@ def eligible_clicks(
     click_id: str = "click_id",
     time: str = "ts_ms",
     ip: str = "ip",
+    distinct: bool = True,
 ) -> DataFrame:
-    """Distinct clicks with non-null keys, time and address, renamed for the join.
+    """Clicks with non-null keys, time and address, renamed for the join.
 
-    Columns: click_id, c_time, c_ip, c_<key>..., c_ipv4, c_family.
+    Copies of a click are identical, so ``distinct`` removes them with a
+    key-only hash aggregation. Columns: click_id, c_time, c_ip, c_<key>...,
+    c_ipv4, c_family.
     """
-    base = (
-        clicks.where(_not_null(click_id, time, ip, *keys))
-        .select(
-            F.col(click_id).alias("click_id"),
-            F.col(time).alias("c_time"),
-            F.col(ip).alias("c_ip"),
-            *[F.col(k).alias(f"c_{k}") for k in keys],
-        )
-        .dropDuplicates(["click_id"])
+    base = clicks.where(_not_null(click_id, time, ip, *keys)).select(
+        F.col(click_id).alias("click_id"),
+        F.col(time).alias("c_time"),
+        F.col(ip).alias("c_ip"),
+        *[F.col(k).alias(f"c_{k}") for k in keys],
     )
+    if distinct:
+        base = base.distinct()
     return base.select(
         "*", is_ipv4("c_ip").alias("c_ipv4"), address_family_key("c_ip").alias("c_family")
     )
@@ -141,14 +150,17 @@ def winnable_clicks(clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     later one is still inside it, so only the equal-instant collapse is exact
     and it is the only reduction applied.
     """
-    group = [f"c_{k}" for k in keys] + ["c_ip"]
+    group = ["_gk"] + [f"c_{k}" for k in keys] + ["c_ip"]
+    # A 64-bit hash leads every grouping key: sorts compare it first and reach the
+    # long text keys only on equal hashes. The text keys keep grouping exact.
+    clicks = clicks.withColumn("_gk", F.xxhash64(*[F.col(f"c_{k}") for k in keys], F.col("c_ip")))
     collapsed = clicks.groupBy(*group, "c_time").agg(
         F.min("click_id").alias("click_id"),
         F.first("c_ipv4").alias("c_ipv4"),
         F.first("c_family").alias("c_family"),
     )
     if bounded_lookback:
-        return collapsed
+        return collapsed.drop("_gk")
 
     def frontier(df: DataFrame, partition: list) -> DataFrame:
         w = (
@@ -165,7 +177,7 @@ def winnable_clicks(clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
 
     salted = collapsed.withColumn("_salt", F.pmod(F.xxhash64("click_id"), F.lit(salts)))
     stage1 = frontier(salted, group + ["_salt"]).drop("_salt")
-    return frontier(stage1, group)
+    return frontier(stage1, group).drop("_gk")
 
 
 def _pair_condition(keys: Sequence[str], family_col: str, click_family_col: str,
@@ -197,6 +209,43 @@ def _with_lookback_buckets(conv: DataFrame, clicks: DataFrame, lookback: int | N
     return conv_b, clicks_b
 
 
+def _salt_hot_keys(conv: DataFrame, clicks: DataFrame,
+                   pairs_per_task: int = HOT_KEY_PAIRS, max_salts: int = MAX_SALTS):
+    """Spread the pair work of hot join keys over several tasks.
+
+    The pairs of a key number at most (its conversions) x (its clicks). Keys
+    above ``pairs_per_task`` get ``ceil(pairs / pairs_per_task)`` salts (at
+    most ``max_salts``): each conversion of the key takes one salt and each
+    click of the key is copied once per salt, so every conversion still meets
+    every click of its key. Other keys keep salt 0 and are not copied.
+
+    The hot-key table is counted first; it is broadcast only when that count
+    is below ``HOT_KEY_BROADCAST_ROWS``, otherwise it is joined by a shuffle.
+    """
+    conv_n = conv.groupBy("_jk").agg(F.count("*").alias("_nv"))
+    click_n = clicks.groupBy(F.col("_c_jk").alias("_jk")).agg(F.count("*").alias("_nc"))
+    est = conv_n.join(click_n, "_jk").withColumn("_pairs", F.col("_nv") * F.col("_nc"))
+    hot = est.where(F.col("_pairs") > pairs_per_task).select(
+        "_jk",
+        F.least(F.ceil(F.col("_pairs") / F.lit(pairs_per_task)), F.lit(max_salts)).cast("int").alias("_salts"),
+    )
+    hot = cut_lineage(hot)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return conv.withColumn("_salt", F.lit(0)), clicks.withColumn("_c_salt", F.lit(0))
+    side = F.broadcast(hot) if n_hot <= HOT_KEY_BROADCAST_ROWS else hot
+    conv_s = conv.join(side, "_jk", "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64("conversion_id"), F.col("_salts")).cast("int")
+        ),
+    ).drop("_salts")
+    clicks_s = clicks.join(side.withColumnRenamed("_jk", "_c_jk"), "_c_jk", "left").withColumn(
+        "_c_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    return conv_s, clicks_s
+
+
 def _distance_columns() -> list[Column]:
     """Rank key (exact integer) and distance of a joined pair of parsed addresses."""
     ipv4_pair = F.col("v_family") == -1
@@ -239,40 +288,46 @@ def attribute(
     orders winners found in separate runs the same way this run would.
     """
     keys = list(keys)
-    conv = distinct_conversions(conversions, keys, conversion_id, time, ip)
+    conv = distinct_conversions(conversions, keys, conversion_id, time, ip).withColumn(
+        "_jk", F.xxhash64(*[F.col(k) for k in keys], F.col("v_family"))
+    )
     reduced = _parsed_clicks(
         winnable_clicks(
-            eligible_clicks(clicks, keys, click_id, time, ip), keys,
+            eligible_clicks(clicks, keys, click_id, time, ip, distinct=False), keys,
             bounded_lookback=lookback is not None,
         )
-    )
+    ).withColumn("_c_jk", F.xxhash64(*[F.col(f"c_{k}") for k in keys], F.col("c_family")))
+    conv, reduced = cut_lineage(conv), cut_lineage(reduced)
     conv_b, clicks_b = _with_lookback_buckets(conv, reduced, lookback)
-    cond = _pair_condition(keys, "v_family", "c_family", lookback) & (
-        F.col("_bucket") == F.col("_c_bucket")
+    conv_b, clicks_b = _salt_hot_keys(conv_b, clicks_b)
+    # The hash key leads the equi-join so sort-merge joins compare longs first.
+    cond = (
+        (F.col("_jk") == F.col("_c_jk"))
+        & (F.col("_salt") == F.col("_c_salt"))
+        & _pair_condition(keys, "v_family", "c_family", lookback)
+        & (F.col("_bucket") == F.col("_c_bucket"))
     )
-    pairs = conv_b.join(clicks_b, cond, "left").select(
-        "conversion_id", "v_ipv4", "v_ip", "v_family", *keys, "_bucket",
+    # Pairs are formed by a sort-merge join: the work of a key stays with the
+    # key's partition (split further by the salts) instead of expanding a whole
+    # side of the join in the few tasks of a broadcast.
+    pairs = conv_b.join(clicks_b.hint("merge"), cond, "left").select(
+        "conversion_id", "v_ipv4", F.col("v_ip").isNotNull().alias("has_ip"),
         "click_id", *_distance_columns(),
     )
-    partition = [*keys, "v_family", "_bucket", "conversion_id"]
+    # Only numeric columns reach the top-1 window; Spark inserts a partial group
+    # limit before its shuffle, so one row per conversion and map task is moved.
     first = F.row_number().over(
-        Window.partitionBy(*partition).orderBy(F.asc_nulls_last("rank_key"), "click_id")
+        Window.partitionBy("conversion_id").orderBy(
+            F.asc_nulls_last("rank_key"), F.asc_nulls_last("click_id")
+        )
     )
     best = pairs.withColumn("_rn", first).where("_rn = 1")
-    if lookback is not None:
-        # A conversion was joined once per time bucket; keep the better of the two.
-        overall = F.row_number().over(
-            Window.partitionBy("conversion_id").orderBy(
-                F.asc_nulls_last("rank_key"), F.asc_nulls_last("click_id")
-            )
-        )
-        best = best.withColumn("_rn", overall).where("_rn = 1")
     return best.select(
         "conversion_id",
         "click_id",
         "distance",
         F.col("v_ipv4").alias("is_ipv4"),
-        F.col("v_ip").isNotNull().alias("has_ip"),
+        "has_ip",
         *(["rank_key"] if with_rank else []),
     )
 
