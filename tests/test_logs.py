@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickpath.functions import logs as L
 
@@ -100,4 +99,3 @@ def test_enrichment_keeps_copies_and_sentinels(spark):
     assert len(out) == 3
     assert (out[0]["ad_id"], out[0]["bid"], out[0]["user_agent"], out[0]["is_ipv4"]) == (-1, "", "", False)
     assert (out[2]["ad_id"], out[2]["bid"], out[2]["source_host"], out[2]["is_ipv4"]) == (4, "x", "H ", True)
-    assert F is not None
