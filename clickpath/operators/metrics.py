@@ -254,14 +254,18 @@ def score_quantiles(
     )
 
 
-def _pairs_array(df: DataFrame, group: list[str], order: str, first: Column, second: Column,
-                 descending: bool = False) -> DataFrame:
-    """Collect (_1, _2) structs of each group into one array ordered by ``order``."""
-    key = -F.col(order) if descending else F.col(order)
-    items = F.sort_array(F.collect_list(F.struct(key.alias("k"), first.alias("_1"), second.alias("_2"))))
-    return df.groupBy(*group).agg(
-        F.transform(items, lambda x: F.struct(x["_1"].alias("_1"), x["_2"].alias("_2"))).alias("v")
-    )
+def _trapezoid(points: Column) -> Column:
+    """Trapezoid area under an array of (x, y) structs taken in order."""
+    zero = F.struct(F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"),
+                    F.lit(0.0).alias("a"))
+
+    def step(acc, p):
+        seg = F.when(acc["x"].isNull(), F.lit(0.0)).otherwise(
+            (p["_1"] - acc["x"]) * (p["_2"] + acc["y"]) / 2
+        )
+        return F.struct(p["_1"].alias("x"), p["_2"].alias("y"), (acc["a"] + seg).alias("a"))
+
+    return F.aggregate(points, zero, step, lambda acc: acc["a"])
 
 
 def metrics_report(
@@ -274,37 +278,63 @@ def metrics_report(
 ) -> DataFrame:
     """One nested report row per group: identity, accuracy, both areas, thresholds and curves.
 
-    The report layout holds whole curves in one row; the long per-point tables
-    (:func:`roc_curve`, :func:`pr_curve`, ...) are the scalable form of the
-    same numbers.
+    The threshold table is built once; each group's points are gathered into
+    one ordered array (the report layout holds whole curves in one row) and
+    every curve and area is derived from that array with array functions. The
+    long per-point tables (:func:`roc_curve`, :func:`pr_curve`, ...) are the
+    scalable form of the same numbers.
     """
     group = list(group)
     th = threshold_table(scored, group, score, label)
-    desc_pairs = lambda name, value: _pairs_array(th, group, "threshold", F.col("threshold"), value,
-                                                  descending=True).withColumnRenamed("v", name)
-    parts = [
-        accuracy(scored, group, score, label, prediction),
-        area_under_roc(th, group).withColumnRenamed("area", "areaUnderROC"),
-        area_under_pr(th, group).withColumnRenamed("area", "areaUnderPRC"),
-        th.groupBy(*group).agg(
-            F.transform(
-                F.sort_array(F.collect_list(-F.col("threshold"))), lambda x: -x
-            ).alias("thresholds")
-        ),
-        desc_pairs("precision", precision()),
-        desc_pairs("recall", recall()),
-        desc_pairs("f1Score", f_beta(1.0)),
-        desc_pairs("f2Score", f_beta(2.0)),
-        _pairs_array(pr_curve(th, group), group, "point", F.col("recall"), F.col("precision"))
-        .withColumnRenamed("v", "prc"),
-        _pairs_array(roc_curve(th, group), group, "point", F.col("fpr"), F.col("tpr"))
-        .withColumnRenamed("v", "roc"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, group)
+    pt = F.struct(
+        F.col("point"), F.col("threshold"), F.col("tp").cast("double").alias("tp"),
+        F.col("fp").cast("double").alias("fp"),
+    )
+    collected = th.groupBy(*group).agg(
+        F.sort_array(F.collect_list(pt)).alias("_pts"),
+        F.first("P").cast("double").alias("_P"),
+        F.first("N").cast("double").alias("_N"),
+    )
+    P, N = F.col("_P"), F.col("_N")
+
+    def pair(a: Column, b: Column) -> Column:
+        return F.struct(a.cast("double").alias("_1"), b.cast("double").alias("_2"))
+
+    def ratio(num: Column, den: Column) -> Column:
+        return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
+
+    def per_threshold(value):
+        return F.transform("_pts", lambda x: pair(x["threshold"], value(x)))
+
+    def prec(x):
+        return x["tp"] / (x["tp"] + x["fp"])
+
+    def rec(x):
+        return ratio(x["tp"], P)
+
+    roc = F.concat(
+        F.array(pair(F.lit(0.0), F.lit(0.0))),
+        F.transform("_pts", lambda x: pair(ratio(x["fp"], N), ratio(x["tp"], P))),
+        F.array(pair(F.lit(1.0), F.lit(1.0))),
+    )
+    prc = F.concat(
+        F.array(pair(F.lit(0.0), F.lit(1.0))),
+        F.transform("_pts", lambda x: pair(rec(x), prec(x))),
+    )
+    reports = collected.select(
+        *group,
+        F.transform("_pts", lambda x: x["threshold"]).alias("thresholds"),
+        per_threshold(prec).alias("precision"),
+        per_threshold(rec).alias("recall"),
+        per_threshold(lambda x: 2 * x["tp"] / (P + x["tp"] + x["fp"])).alias("f1Score"),
+        per_threshold(lambda x: 5 * x["tp"] / (4 * P + x["tp"] + x["fp"])).alias("f2Score"),
+        prc.alias("prc"),
+        roc.alias("roc"),
+    ).withColumn("areaUnderROC", _trapezoid(F.col("roc"))).withColumn(
+        "areaUnderPRC", _trapezoid(F.col("prc"))
+    )
     ident = [F.lit(identity.get(k)).cast("string").alias(k) for k in ("product", "version", "name")]
-    return out.select(
+    return accuracy(scored, group, score, label, prediction).join(reports, group).select(
         *group, *ident, "accuracy", "areaUnderROC", "areaUnderPRC", "thresholds",
         "precision", "recall", "f1Score", "f2Score", "prc", "roc",
     )

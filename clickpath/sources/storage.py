@@ -12,6 +12,7 @@ folder, so the same code runs on a laptop and on a cluster with shared storage:
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,30 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder name under the checkpoint root, unique to this call."""
+    return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
-    Reliable checkpoints survive the loss of executors, unlike cached blocks.
+
+def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    The result depends only on the written files, so later stages neither
+    recompute ``df`` nor lose it with an executor; one job writes it (an RDD
+    checkpoint would run the plan twice unless it was cached).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = path or scratch_path(spark, "lineage")
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this run created itself (never call it with caller-given paths)."""
+    for p in paths:
+        fs, hpath = _fs_and_path(spark, p)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
 
 
 def write_table(
