@@ -73,6 +73,15 @@ def threshold_table(
             F.sum("_b_fp").over(whole).alias("N"),
         )
     )
+    # Null-safe on the group keys, so a null group is a group like any other.
+    renamed = offsets.select(
+        *[F.col(c).alias(f"_o_{c}") for c in group],
+        F.col("_bucket").alias("_o_bucket"),
+        *[c for c in offsets.columns if c not in group and c != "_bucket"],
+    )
+    cond = F.col("_bucket") == F.col("_o_bucket")
+    for c in group:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
     running = Window.partitionBy(*group, "_bucket").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -83,7 +92,7 @@ def threshold_table(
             "_c_n",
             F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(F.desc("threshold"))),
         )
-        .join(offsets, [*group, "_bucket"])
+        .join(renamed, cond)
         .select(
             *group,
             "threshold",

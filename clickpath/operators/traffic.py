@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickpath.operators.attribution import first_arrivals
+
 MS_PER_HOUR = 3_600_000
 
 
@@ -132,8 +134,8 @@ def time_to_convert_quantiles(
     is never sorted in one task; with ``accuracy`` 10,000 the rank error is at
     most 0.01% of the group size.
     """
-    conv = conversions.select("conversion_id", F.col("ts_ms").alias("v_time")).dropDuplicates(
-        ["conversion_id"]
+    conv = first_arrivals(conversions, "conversion_id", ["ts_ms"]).select(
+        "conversion_id", F.col("ts_ms").alias("v_time")
     )
     cl = clicks.select("click_id", F.col("ts_ms").alias("c_time"), "advertiser_acct_id").dropDuplicates(
         ["click_id"]
