@@ -209,6 +209,41 @@ def _with_lookback_buckets(conv: DataFrame, clicks: DataFrame, lookback: int | N
     return conv_b, clicks_b
 
 
+def _exact_address_winners(conv: DataFrame, clicks: DataFrame, keys: Sequence[str],
+                           lookback: int | None) -> tuple[DataFrame, DataFrame]:
+    """Settle conversions that have an eligible click at distance 0.
+
+    Distance 0 means the same address family and the same first eight
+    address parts (for IPv4: the same address). No click can beat it, and among
+    such clicks the lowest id wins, so an equi-join on that address key and a
+    minimum per conversion decide these conversions without forming any other
+    pair. Returns (winners, remaining conversions).
+    """
+    c_key = clicks.select(
+        "_c_jk", *[f"c_{k}" for k in keys], "c_family", "c_time", "click_id",
+        F.slice("c_parts", 1, 8).alias("_c_addr"),
+    )
+    cond = (
+        (F.col("_jk") == F.col("_c_jk"))
+        & (F.slice("v_parts", 1, 8) == F.col("_c_addr"))
+        & _pair_condition(keys, "v_family", "c_family", lookback)
+    )
+    winners = (
+        conv.join(c_key, cond)
+        .groupBy("conversion_id")
+        .agg(F.min("click_id").alias("click_id"))
+    )
+    winners = cut_lineage(winners)
+    settled = conv.select("conversion_id", "v_ipv4", F.col("v_ip").isNotNull().alias("has_ip")).join(
+        winners, "conversion_id"
+    ).select(
+        "conversion_id", "v_ipv4", "has_ip", "click_id",
+        F.lit(0).cast("bigint").alias("rank_key"), F.lit(0.0).alias("distance"),
+    )
+    remaining = conv.join(winners.select("conversion_id"), "conversion_id", "left_anti")
+    return settled, remaining
+
+
 def _salt_hot_keys(conv: DataFrame, clicks: DataFrame,
                    pairs_per_task: int = HOT_KEY_PAIRS, max_salts: int = MAX_SALTS):
     """Spread the pair work of hot join keys over several tasks.
@@ -298,6 +333,7 @@ def attribute(
         )
     ).withColumn("_c_jk", F.xxhash64(*[F.col(f"c_{k}") for k in keys], F.col("c_family")))
     conv, reduced = cut_lineage(conv), cut_lineage(reduced)
+    exact, conv = _exact_address_winners(conv, reduced, keys, lookback)
     conv_b, clicks_b = _with_lookback_buckets(conv, reduced, lookback)
     conv_b, clicks_b = _salt_hot_keys(conv_b, clicks_b)
     # The hash key leads the equi-join so sort-merge joins compare longs first.
@@ -321,7 +357,7 @@ def attribute(
             F.asc_nulls_last("rank_key"), F.asc_nulls_last("click_id")
         )
     )
-    best = pairs.withColumn("_rn", first).where("_rn = 1")
+    best = pairs.withColumn("_rn", first).where("_rn = 1").unionByName(exact.withColumn("_rn", F.lit(1)))
     return best.select(
         "conversion_id",
         "click_id",
