@@ -444,9 +444,13 @@ def candidate_click_counts(
     time: str = "ts_ms",
     ip: str = "ip",
     bucket_ms: int = 86_400_000,
+    same_family: bool = True,
 ) -> DataFrame:
     """Number of eligible clicks per distinct conversion, without forming pairs.
 
+    With ``same_family=False`` the address family is ignored: the count is of
+    earlier clicks with the same keys and any non-null address.
+
     The count is a prefix sum: the clicks of the conversion's (keys, family)
     with an earlier time. Clicks are first counted per (keys, family, time);
     the time line is cut into ``bucket_ms`` buckets; per-bucket totals give
@@ -461,7 +465,7 @@ def candidate_click_counts(
     click_counts = (
         cl.select(
             *[F.col(f"c_{k}").alias(k) for k in keys],
-            F.col("c_ipv4").alias("family"),
+            (F.col("c_ipv4") if same_family else F.lit(True)).alias("family"),
             F.col("c_time").alias("t"),
         )
         .groupBy(*group, "t")
@@ -469,7 +473,8 @@ def candidate_click_counts(
         .select(*group, "t", F.lit(None).cast("bigint").alias("conversion_id"), "n")
     )
     usable = conv.where(_not_null("v_time", "v_ip", *keys)).select(
-        *keys, F.col("v_ipv4").alias("family"), F.col("v_time").alias("t"),
+        *keys, (F.col("v_ipv4") if same_family else F.lit(True)).alias("family"),
+        F.col("v_time").alias("t"),
         "conversion_id", F.lit(0).cast("bigint").alias("n"),
     )
     events = usable.unionByName(click_counts).withColumn("bucket", F.floor(F.col("t") / width))
@@ -524,3 +529,64 @@ def label_clicks(
     return distinct.join(winners, click_id, "left").select(
         click_id, *carry, F.coalesce("_won", F.lit(0.0)).alias("label")
     )
+
+
+def unattributed_reasons(
+    conversions: DataFrame,
+    clicks: DataFrame,
+    attributed: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+) -> DataFrame:
+    """Why each conversion without a winning click got none.
+
+    Reasons, in order: 'missing_field' (a key, the time or the address is
+    null), 'no_earlier_click' (no earlier click with the same keys),
+    'no_same_family_click' (earlier clicks exist, none of the same IPv4-or-not
+    family), 'no_comparable_click' (same-family clicks exist, none with the
+    same address part count). Counts come from prefix sums, never from pairs.
+    Columns: conversion_id, the key columns, reason.
+    """
+    keys = list(keys)
+    conv = distinct_conversions(conversions, keys)
+    any_family = candidate_click_counts(conversions, clicks, keys, same_family=False).withColumnRenamed(
+        "candidates", "_any"
+    )
+    family = candidate_click_counts(conversions, clicks, keys).withColumnRenamed("candidates", "_fam")
+    missing = attributed.where(F.col("click_id").isNull()).select("conversion_id")
+    reason = (
+        F.when(~_not_null("v_time", "v_ip", *keys), F.lit("missing_field"))
+        .when(F.col("_any") == 0, F.lit("no_earlier_click"))
+        .when(F.col("_fam") == 0, F.lit("no_same_family_click"))
+        .otherwise(F.lit("no_comparable_click"))
+    )
+    return (
+        conv.join(missing, "conversion_id", "left_semi")
+        .join(any_family, "conversion_id")
+        .join(family, "conversion_id")
+        .select("conversion_id", *keys, reason.alias("reason"))
+    )
+
+
+def join_load(conversions: DataFrame, clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+              pairs_per_task: int | None = None) -> DataFrame:
+    """Size of the attribution join per key: conversions, clicks left after pruning,
+    the pair bound (their product) and the salts a hot key is split into.
+
+    Columns: the key columns, address_family (-1 for IPv4, else the part
+    count), conversions, clicks, max_pairs, salts.
+    """
+    keys = list(keys)
+    budget = pairs_per_task or HOT_KEY_PAIRS
+    conv = distinct_conversions(conversions, keys).where(_not_null("v_time", "v_ip", *keys))
+    reduced = winnable_clicks(eligible_clicks(clicks, keys, distinct=False), keys)
+    cn = conv.groupBy(*keys, F.col("v_family").alias("address_family")).agg(
+        F.count("*").alias("conversions")
+    )
+    kn = reduced.groupBy(*[F.col(f"c_{k}").alias(k) for k in keys],
+                         F.col("c_family").alias("address_family")).agg(F.count("*").alias("clicks"))
+    pairs = F.col("conversions") * F.col("clicks")
+    return cn.join(kn, [*keys, "address_family"]).select(
+        *keys, F.col("address_family").cast("int"), "conversions", "clicks", pairs.alias("max_pairs"),
+        F.when(pairs > budget, F.least(F.ceil(pairs / F.lit(budget)), F.lit(MAX_SALTS)))
+        .otherwise(F.lit(1)).cast("int").alias("salts"),
+    )

@@ -100,3 +100,16 @@ def label_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     conversions, clicks = _inputs(spark, data_dir)
     labelled = attr.label_clicks(clicks, attr.attribute(conversions, clicks))
     return storage.write_table(labelled, storage.output_path(spark, "labelled_clicks"))
+
+
+def unattributed_conversion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad and reason, the conversions that attribution could not tie to a click."""
+    conversions, clicks = _inputs(spark, data_dir)
+    attributed = attr.attribute(conversions, clicks)
+    reasons = attr.unattributed_reasons(conversions, clicks, attributed)
+    return reasons.groupBy("ad_id", "reason").agg(F.count("*").alias("conversions"))
+
+
+def attribution_join_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per join key: conversions, clicks that can still win, pair bound and salts (the hot keys)."""
+    return attr.join_load(*_inputs(spark, data_dir))

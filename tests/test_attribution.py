@@ -158,3 +158,44 @@ def test_salted_plan_matches_sql_on_real_tables(spark, monkeypatch):
     data_dir = os.path.join(data_root(), "sf0.01")
     df = _attributed(spark, data_dir).select("conversion_id", "click_id", "distance", "is_ipv4")
     compare_with_sql(df, data_dir, load("attribute_conversions"))
+
+
+def _reason_brute_force(clicks, convs):
+    winners = _brute_force(clicks, convs)
+    out = {}
+    for vid, vad, vts, vip, vua in convs:
+        if winners[vid] is not None:
+            continue
+        if None in (vad, vts, vip, vua):
+            out[vid] = "missing_field"
+            continue
+        earlier = [c for c in clicks if None not in c[1:] and c[1] == vad and c[4] == vua and c[2] < vts]
+        if not earlier:
+            out[vid] = "no_earlier_click"
+        elif not [c for c in earlier if _is_v4(c[3]) == _is_v4(vip)]:
+            out[vid] = "no_same_family_click"
+        else:
+            out[vid] = "no_comparable_click"
+    return out
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_unattributed_reasons_against_brute_force(spark, seed):
+    clicks, convs = _random_rows(seed)
+    conv_df, click_df = _frames(spark, clicks, convs)
+    attributed = A.attribute(conv_df, click_df)
+    got = {r["conversion_id"]: r["reason"] for r in A.unattributed_reasons(conv_df, click_df, attributed).collect()}
+    assert got == _reason_brute_force(clicks, convs)
+
+
+def test_join_load_counts(spark):
+    clicks, convs = _random_rows(6)
+    conv_df, click_df = _frames(spark, clicks, convs)
+    load = A.join_load(conv_df, click_df, pairs_per_task=10).collect()
+    assert load
+    for r in load:
+        assert r["max_pairs"] == r["conversions"] * r["clicks"]
+        assert r["salts"] == (1 if r["max_pairs"] <= 10 else min(-(-r["max_pairs"] // 10), A.MAX_SALTS))
+    total = sum(r["conversions"] for r in load)
+    usable = {v[0] for v in convs if None not in v}
+    assert total <= len(usable)
