@@ -525,7 +525,7 @@ def label_clicks(
         .distinct()
         .withColumn("_won", F.lit(1.0))
     )
-    distinct = clicks.select(click_id, *carry).dropDuplicates([click_id])
+    distinct = clicks.select(click_id, *carry).distinct()
     return distinct.join(winners, click_id, "left").select(
         click_id, *carry, F.coalesce("_won", F.lit(0.0)).alias("label")
     )

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_clicks(clicks: DataFrame, key: str = "click_id") -> DataFrame:
-    """One row per ``click_id``; copies of a click are identical, so any copy is kept."""
-    return clicks.dropDuplicates([key])
+def dedupe_clicks(clicks: DataFrame) -> DataFrame:
+    """One row per click; copies of a click are identical in every column.
+
+    A key-only hash aggregation over all columns removes the copies with
+    map-side partial aggregation; rows that differ in any column, click id
+    included, are never merged.
+    """
+    return clicks.distinct()
 
 
 def dedupe_conversions(

@@ -38,7 +38,8 @@ def hourly_clicks_by_ad(clicks: DataFrame) -> DataFrame:
 
 def late_arrivals_by_day(clicks: DataFrame) -> DataFrame:
     """Per UTC click day, distinct clicks and those received on a later day."""
-    distinct = clicks.where(F.col("ts_ms").isNotNull()).dropDuplicates(["click_id"])
+    # Copies of a click are identical: a key-only hash aggregation removes them.
+    distinct = clicks.where(F.col("ts_ms").isNotNull()).select("click_id", "ts_ms", "received_at").distinct()
     day = F.to_date(click_time())
     late = (F.to_date("received_at") > day).cast("int")
     return (
@@ -72,7 +73,7 @@ def approx_distinct_users_by_ad(clicks: DataFrame, rsd: float = 0.01) -> DataFra
     The sketch is merged across partitions, so no ad's users are ever gathered
     in one place; ``rsd`` 0.01 keeps the error well inside 5%.
     """
-    user = F.concat_ws("\u0000", F.col("ip"), F.col("user_agent"))
+    user = F.struct("ip", "user_agent")
     return (
         clicks.where(F.col("ad_id").isNotNull() & F.col("ip").isNotNull()
                      & F.col("user_agent").isNotNull())
@@ -83,7 +84,7 @@ def approx_distinct_users_by_ad(clicks: DataFrame, rsd: float = 0.01) -> DataFra
 
 def conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> DataFrame:
     """Distinct clicks, attributed conversions and their ratio per ad."""
-    distinct = clicks.select("click_id", "ad_id").dropDuplicates(["click_id"])
+    distinct = clicks.select("click_id", "ad_id").distinct()
     per_ad_clicks = (
         distinct.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.count("*").alias("clicks"))
     )
@@ -137,9 +138,7 @@ def time_to_convert_quantiles(
     conv = first_arrivals(conversions, "conversion_id", ["ts_ms"]).select(
         "conversion_id", F.col("ts_ms").alias("v_time")
     )
-    cl = clicks.select("click_id", F.col("ts_ms").alias("c_time"), "advertiser_acct_id").dropDuplicates(
-        ["click_id"]
-    )
+    cl = clicks.select("click_id", F.col("ts_ms").alias("c_time"), "advertiser_acct_id").distinct()
     delays = (
         attributed.where(F.col("click_id").isNotNull())
         .select("conversion_id", "click_id")
