@@ -20,6 +20,16 @@ def click_time(ts_ms: str = "ts_ms"):
     return F.timestamp_millis(F.col(ts_ms))
 
 
+def utc_day_of_millis(ts_ms: str = "ts_ms"):
+    """UTC calendar date of an epoch-millisecond column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(ts_ms) / 86_400_000).cast("int"))
+
+
+def utc_day(ts: str):
+    """UTC calendar date of a timestamp column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
+
+
 def hour_start(ts_ms: str = "ts_ms"):
     """Click time truncated to the whole UTC hour, as a timestamp."""
     return F.timestamp_millis(F.floor(F.col(ts_ms) / MS_PER_HOUR) * MS_PER_HOUR)
@@ -40,8 +50,8 @@ def late_arrivals_by_day(clicks: DataFrame) -> DataFrame:
     """Per UTC click day, distinct clicks and those received on a later day."""
     # Copies of a click are identical: a key-only hash aggregation removes them.
     distinct = clicks.where(F.col("ts_ms").isNotNull()).select("click_id", "ts_ms", "received_at").distinct()
-    day = F.to_date(click_time())
-    late = (F.to_date("received_at") > day).cast("int")
+    day = utc_day_of_millis("ts_ms")
+    late = (utc_day("received_at") > day).cast("int")
     return (
         distinct.groupBy(day.alias("click_day"))
         .agg(F.count("*").alias("clicks"), F.sum(late).cast("bigint").alias("late_clicks"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions import logs as L
+from clickpath.operators.traffic import utc_day
 from clickpath.sources import storage
 from clickpath.sources.tables import read_table
 
@@ -82,7 +83,7 @@ def log_parse_rates_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     parsed = (L.extract_ad_id("raw") != L.AD_ID_SENTINEL).cast("int")
     return (
-        lines.groupBy("source_host", F.to_date("logged_at").alias("log_day"))
+        lines.groupBy("source_host", utc_day("logged_at").alias("log_day"))
         .agg(F.count("*").alias("lines"), F.sum(parsed).cast("bigint").alias("parsed_lines"))
         .withColumn("parsed_share", F.col("parsed_lines") / F.col("lines"))
     )

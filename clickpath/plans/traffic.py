@@ -22,7 +22,7 @@ def _conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean click table with one row per click id, written partitioned by click day."""
     clean = dedupe.dedupe_clicks(_clicks(spark, data_dir)).withColumn(
-        "click_day", F.to_date(traffic.click_time())
+        "click_day", traffic.utc_day_of_millis("ts_ms")
     )
     out = storage.write_table(
         clean, storage.output_path(spark, "clean_clicks"), partition_by=["click_day"]
