@@ -166,3 +166,30 @@ def time_to_convert_quantiles(
             F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"), F.col("_q")[2].alias("p99_s"),
         )
     )
+
+
+def hourly_conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Per ad and hour of click time: distinct clicks, conversions won by those clicks, their ratio.
+
+    A conversion counts in the hour of its winning click. Two aggregations with
+    map-side partial sums; the join of winners to clicks is on the click id.
+    """
+    distinct = (
+        clicks.where(F.col("ts_ms").isNotNull() & F.col("ad_id").isNotNull())
+        .select("click_id", "ad_id", hour_start().alias("hour_start"))
+        .distinct()
+    )
+    per_hour = distinct.groupBy("ad_id", "hour_start").agg(F.count("*").alias("clicks"))
+    won = (
+        attributed.where(F.col("click_id").isNotNull())
+        .select("conversion_id", "click_id")
+        .join(distinct, "click_id")
+        .groupBy("ad_id", "hour_start")
+        .agg(F.countDistinct("conversion_id").alias("conversions"))
+    )
+    return (
+        per_hour.join(won, ["ad_id", "hour_start"], "left")
+        .select("ad_id", "hour_start", "clicks",
+                F.coalesce("conversions", F.lit(0)).cast("bigint").alias("conversions"))
+        .withColumn("conversion_rate", F.col("conversions") / F.col("clicks"))
+    )

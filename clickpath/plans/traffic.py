@@ -74,3 +74,8 @@ def approx_time_to_convert_quantiles(spark: SparkSession, data_dir: str) -> Data
     return traffic.time_to_convert_quantiles(
         _conversions(spark, data_dir), _clicks(spark, data_dir), _attributed(spark, data_dir)
     )
+
+
+def hourly_conversion_rate_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, attributed conversions and conversion rate per ad and click hour."""
+    return traffic.hourly_conversion_rate_by_ad(_clicks(spark, data_dir), _attributed(spark, data_dir))
