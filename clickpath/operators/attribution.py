@@ -435,51 +435,22 @@ def candidate_click_bags(conversions: DataFrame, clicks: DataFrame, **kw) -> Dat
     )
 
 
-def candidate_click_counts(
-    conversions: DataFrame,
-    clicks: DataFrame,
-    keys: Sequence[str] = DEFAULT_KEYS,
-    conversion_id: str = "conversion_id",
-    click_id: str = "click_id",
-    time: str = "ts_ms",
-    ip: str = "ip",
-    bucket_ms: int = 86_400_000,
-    same_family: bool = True,
-) -> DataFrame:
-    """Number of eligible clicks per distinct conversion, without forming pairs.
-
-    With ``same_family=False`` the address family is ignored: the count is of
-    earlier clicks with the same keys and any non-null address.
-
-    The count is a prefix sum: the clicks of the conversion's (keys, family)
-    with an earlier time. Clicks are first counted per (keys, family, time);
-    the time line is cut into ``bucket_ms`` buckets; per-bucket totals give
-    each bucket's starting offset; and a running sum inside each (keys, family,
-    bucket) finishes the count. No window ever holds a whole hot key.
+def _prefix_counts(events: DataFrame, group: list[str], bucket_ms: int) -> DataFrame:
+    """Running click counts at each conversion event, without forming pairs.
+
+    ``events`` has the group columns, ``t`` (time), ``conversion_id`` (null for
+    click rows), ``n`` (clicks at that instant, 0 for conversion rows) and
+    ``role``. The time line of each group is cut into ``bucket_ms`` buckets;
+    per-bucket totals give each bucket's starting offset (a window over the
+    buckets of one group), and a running sum inside each (group, bucket)
+    finishes the count, so no window ever holds a whole hot group. Conversion
+    rows sort before click rows of the same instant: only strictly earlier
+    clicks count. Returns conversion_id, role, earlier.
     """
-    keys = list(keys)
-    conv = distinct_conversions(conversions, keys, conversion_id, time, ip)
-    cl = eligible_clicks(clicks, keys, click_id, time, ip)
-    group = [*keys, "family"]
     width = F.lit(int(bucket_ms))
-    click_counts = (
-        cl.select(
-            *[F.col(f"c_{k}").alias(k) for k in keys],
-            (F.col("c_ipv4") if same_family else F.lit(True)).alias("family"),
-            F.col("c_time").alias("t"),
-        )
-        .groupBy(*group, "t")
-        .agg(F.count("*").alias("n"))
-        .select(*group, "t", F.lit(None).cast("bigint").alias("conversion_id"), "n")
-    )
-    usable = conv.where(_not_null("v_time", "v_ip", *keys)).select(
-        *keys, (F.col("v_ipv4") if same_family else F.lit(True)).alias("family"),
-        F.col("v_time").alias("t"),
-        "conversion_id", F.lit(0).cast("bigint").alias("n"),
-    )
-    events = usable.unionByName(click_counts).withColumn("bucket", F.floor(F.col("t") / width))
-    # Clicks in earlier buckets of the same (keys, family); every bucket that holds a
-    # conversion or a click gets a row, so no conversion misses its offset.
+    events = events.withColumn("bucket", F.floor(F.col("t") / width))
+    # Every bucket holding a conversion or a click gets a row, so no conversion
+    # misses the clicks of the buckets before it.
     offsets = (
         events.groupBy(*group, "bucket")
         .agg(F.sum("n").alias("bucket_n"))
@@ -495,17 +466,56 @@ def candidate_click_counts(
         )
         .drop("bucket_n")
     )
-    # Conversions sort before clicks of the same instant: only strictly earlier clicks count.
     running = F.sum("n").over(
         Window.partitionBy(*group, "bucket")
         .orderBy("t", F.col("conversion_id").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = (
+    return (
         events.withColumn("_run", running)
         .where(F.col("conversion_id").isNotNull())
         .join(offsets, [*group, "bucket"], "inner")
-        .select("conversion_id", (F.col("_run") + F.col("offset")).alias("candidates"))
+        .select("conversion_id", "role", (F.col("_run") + F.col("offset")).alias("earlier"))
+    )
+
+
+def _click_count_events(clicks: DataFrame, keys: list[str], click_id: str, time: str,
+                        ip: str) -> DataFrame:
+    cl = eligible_clicks(clicks, keys, click_id, time, ip)
+    return (
+        cl.select(*[F.col(f"c_{k}").alias(k) for k in keys], F.col("c_ipv4").alias("family"),
+                  F.col("c_time").alias("t"))
+        .groupBy(*keys, "family", "t")
+        .agg(F.count("*").alias("n"))
+        .select(*keys, "family", "t", F.lit(None).cast("bigint").alias("conversion_id"), "n",
+                F.lit(None).cast("string").alias("role"))
+    )
+
+
+def candidate_click_counts(
+    conversions: DataFrame,
+    clicks: DataFrame,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    conversion_id: str = "conversion_id",
+    click_id: str = "click_id",
+    time: str = "ts_ms",
+    ip: str = "ip",
+    bucket_ms: int = 86_400_000,
+) -> DataFrame:
+    """Number of eligible clicks per distinct conversion, without forming pairs.
+
+    The count is a prefix sum over the clicks of the conversion's keys and
+    address family with an earlier time (see :func:`_prefix_counts`).
+    """
+    keys = list(keys)
+    conv = distinct_conversions(conversions, keys, conversion_id, time, ip)
+    usable = conv.where(_not_null("v_time", "v_ip", *keys)).select(
+        *keys, F.col("v_ipv4").alias("family"), F.col("v_time").alias("t"),
+        "conversion_id", F.lit(0).cast("bigint").alias("n"), F.lit("same").alias("role"),
+    )
+    events = usable.unionByName(_click_count_events(clicks, keys, click_id, time, ip))
+    counted = _prefix_counts(events, [*keys, "family"], bucket_ms).select(
+        "conversion_id", F.col("earlier").alias("candidates")
     )
     return conv.select("conversion_id").join(counted, "conversion_id", "left").select(
         "conversion_id", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates")
@@ -536,6 +546,7 @@ def unattributed_reasons(
     clicks: DataFrame,
     attributed: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
+    bucket_ms: int = 86_400_000,
 ) -> DataFrame:
     """Why each conversion without a winning click got none.
 
@@ -543,28 +554,37 @@ def unattributed_reasons(
     null), 'no_earlier_click' (no earlier click with the same keys),
     'no_same_family_click' (earlier clicks exist, none of the same IPv4-or-not
     family), 'no_comparable_click' (same-family clicks exist, none with the
-    same address part count). Counts come from prefix sums, never from pairs.
+    same address part count). Each unattributed conversion is placed on the
+    click time line of both address families of its keys, so one prefix-sum
+    pass gives both counts; no pair is formed.
     Columns: conversion_id, the key columns, reason.
     """
     keys = list(keys)
-    conv = distinct_conversions(conversions, keys)
-    any_family = candidate_click_counts(conversions, clicks, keys, same_family=False).withColumnRenamed(
-        "candidates", "_any"
-    )
-    family = candidate_click_counts(conversions, clicks, keys).withColumnRenamed("candidates", "_fam")
     missing = attributed.where(F.col("click_id").isNull()).select("conversion_id")
+    conv = distinct_conversions(conversions, keys).join(missing, "conversion_id", "left_semi")
+    usable = conv.where(_not_null("v_time", "v_ip", *keys))
+    shadow = usable.select(
+        *keys, "v_time", "conversion_id",
+        F.explode(F.array(
+            F.struct(F.col("v_ipv4").alias("family"), F.lit("same").alias("role")),
+            F.struct((~F.col("v_ipv4")).alias("family"), F.lit("other").alias("role")),
+        )).alias("_e"),
+    ).select(
+        *keys, F.col("_e.family").alias("family"), F.col("v_time").alias("t"), "conversion_id",
+        F.lit(0).cast("bigint").alias("n"), F.col("_e.role").alias("role"),
+    )
+    events = shadow.unionByName(_click_count_events(clicks, keys, "click_id", "ts_ms", "ip"))
+    counts = _prefix_counts(events, [*keys, "family"], bucket_ms).groupBy("conversion_id").agg(
+        F.sum(F.when(F.col("role") == "same", F.col("earlier"))).alias("_fam"),
+        F.sum("earlier").alias("_any"),
+    )
     reason = (
         F.when(~_not_null("v_time", "v_ip", *keys), F.lit("missing_field"))
-        .when(F.col("_any") == 0, F.lit("no_earlier_click"))
-        .when(F.col("_fam") == 0, F.lit("no_same_family_click"))
+        .when(F.coalesce(F.col("_any"), F.lit(0)) == 0, F.lit("no_earlier_click"))
+        .when(F.coalesce(F.col("_fam"), F.lit(0)) == 0, F.lit("no_same_family_click"))
         .otherwise(F.lit("no_comparable_click"))
     )
-    return (
-        conv.join(missing, "conversion_id", "left_semi")
-        .join(any_family, "conversion_id")
-        .join(family, "conversion_id")
-        .select("conversion_id", *keys, reason.alias("reason"))
-    )
+    return conv.join(counts, "conversion_id", "left").select("conversion_id", *keys, reason.alias("reason"))
 
 
 def join_load(conversions: DataFrame, clicks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,

@@ -88,3 +88,8 @@ def export_models(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = mdl.model_documents(mdl.current_models(_models(spark, data_dir)))
     write_model_documents(docs, storage.output_path(spark, "model_documents"))
     return docs
+
+
+def model_version_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser, score deciles of the current and previous model on its training rows."""
+    return mdl.score_drift(_training(spark, data_dir), _models(spark, data_dir), schemas.FEATURE_COLUMNS)
