@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each file is one query over views named after the input tables. They are
 written independently of the Spark plans, as brute-force statements of the

@@ -98,7 +98,7 @@ def _sort_key(row):
 
 
 def assert_same_rows(spark_df, expected_cols, expected_rows, rel=1e-9, abs_=1e-9):
-    """Compare a Spark result with reference rows as multisets, floats approximately."""
+    """Compare a Spark result with expected rows as multisets, floats approximately."""
     got_cols = spark_df.columns
     assert got_cols == list(expected_cols), (got_cols, expected_cols)
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
