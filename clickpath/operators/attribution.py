@@ -21,12 +21,16 @@ to the clicks that can still win: a click is dropped when another click of the
 same keys and address is no later and has a lower id, because that other click
 is eligible whenever it is, is equally close, and wins the tie. The reduction
 runs in two salted window passes so that a hot bot address never lands in one
-task whole. The conversions are then left-joined to the reduced clicks on
-(keys, address family) with the time condition as a residual, and the top-1
-window over the conversion id sees only numeric columns; Spark inserts a
-partial group limit before its shuffle, so each map task forwards one row per
-conversion. Join and window keys lead with a 64-bit hash of the text keys so
-sorts compare longs first.
+task whole. Conversions with an eligible click at distance 0 (the same
+address) are settled by an equi-join on the address and a minimum. The other
+conversions are left-joined to the reduced clicks on (keys, address family)
+with the time condition as a residual, in a sort-merge join whose hot keys are
+split over salted tasks; the top-1 window over the conversion id sees only
+numeric columns, and Spark inserts a partial group limit before its shuffle,
+so each map task forwards one row per conversion. Join and window keys lead
+with a 64-bit hash of the text keys so sorts compare longs first. The reduced
+inputs are written to the checkpoint folder once, since several stages read
+them.
 """
 
 from __future__ import annotations
