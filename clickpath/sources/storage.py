@@ -181,3 +181,31 @@ def upsert_snapshot(
     target = f"{path}/{_VERSION_DIR}{version}"
     current.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# Keyed logs: each micro-batch appends its rows under its own batch folder
+# (rewritten whole if the batch is replayed), and readers merge the log into
+# one row per key. Writing costs the size of the batch, not of the table.
+# ---------------------------------------------------------------------------
+
+BATCH_COLUMN = "batch"
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``<path>/batch=<id>``, replacing a replayed attempt."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
+
+
+def read_merged(spark: SparkSession, path: str, key: list[str], prefer: list,
+                schema: str) -> DataFrame:
+    """One row per key from a keyed log: the row that sorts first by ``prefer``.
+
+    ``prefer`` may use the ``batch`` column (later batches carry newer values).
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*prefer))
+    return log.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
