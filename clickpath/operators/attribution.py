@@ -60,6 +60,8 @@ HOT_KEY_PAIRS = 250_000
 MAX_SALTS = 256
 # The hot-key table is broadcast only up to this many rows.
 HOT_KEY_BROADCAST_ROWS = 100_000
+# Time buckets of the pair-free click counts: one hour of a key's clicks per window task.
+PREFIX_BUCKET_MS = 3_600_000
 
 
 def _not_null(*cols: str) -> Column:
@@ -504,7 +506,7 @@ def candidate_click_counts(
     click_id: str = "click_id",
     time: str = "ts_ms",
     ip: str = "ip",
-    bucket_ms: int = 86_400_000,
+    bucket_ms: int = PREFIX_BUCKET_MS,
 ) -> DataFrame:
     """Number of eligible clicks per distinct conversion, without forming pairs.
 
@@ -550,7 +552,7 @@ def unattributed_reasons(
     clicks: DataFrame,
     attributed: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
-    bucket_ms: int = 86_400_000,
+    bucket_ms: int = PREFIX_BUCKET_MS,
 ) -> DataFrame:
     """Why each conversion without a winning click got none.
 
