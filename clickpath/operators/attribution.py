@@ -251,39 +251,54 @@ def _exact_address_winners(conv: DataFrame, clicks: DataFrame, keys: Sequence[st
 
 
 def _salt_hot_keys(conv: DataFrame, clicks: DataFrame,
-                   pairs_per_task: int = HOT_KEY_PAIRS, max_salts: int = MAX_SALTS):
-    """Spread the pair work of hot join keys over several tasks.
-
-    The pairs of a key number at most (its conversions) x (its clicks). Keys
-    above ``pairs_per_task`` get ``ceil(pairs / pairs_per_task)`` salts (at
-    most ``max_salts``): each conversion of the key takes one salt and each
-    click of the key is copied once per salt, so every conversion still meets
-    every click of its key. Other keys keep salt 0 and are not copied.
+                   pairs_per_task: int = None, max_salts: int = None):
+    """Spread the pair work of hot join keys over a grid of tasks.
+
+    The pairs of a key number at most n_v x n_c (its conversions times its
+    clicks). A key above ``pairs_per_task`` gets ``s = ceil(pairs /
+    pairs_per_task)`` cells (at most ``max_salts``) arranged as an r x c grid
+    with r / c close to n_v / n_c: each conversion takes one grid row and is
+    copied into the c cells of that row, each click takes one grid column and
+    is copied into its r cells, so every conversion still meets every click of
+    its key exactly once while copying n_v*c + n_c*r rows instead of n_c*s.
+    Other keys keep the single cell (0, 0) and are not copied.
 
     The hot-key table is counted first; it is broadcast only when that count
     is below ``HOT_KEY_BROADCAST_ROWS``, otherwise it is joined by a shuffle.
     """
+    pairs_per_task = pairs_per_task or HOT_KEY_PAIRS
+    max_salts = max_salts or MAX_SALTS
     conv_n = conv.groupBy("_jk").agg(F.count("*").alias("_nv"))
     click_n = clicks.groupBy(F.col("_c_jk").alias("_jk")).agg(F.count("*").alias("_nc"))
     est = conv_n.join(click_n, "_jk").withColumn("_pairs", F.col("_nv") * F.col("_nc"))
-    hot = est.where(F.col("_pairs") > pairs_per_task).select(
-        "_jk",
-        F.least(F.ceil(F.col("_pairs") / F.lit(pairs_per_task)), F.lit(max_salts)).cast("int").alias("_salts"),
+    cells = F.least(F.ceil(F.col("_pairs") / F.lit(pairs_per_task)), F.lit(max_salts))
+    rows = F.greatest(F.lit(1), F.least(cells, F.round(F.sqrt(cells * F.col("_nv") / F.col("_nc")))))
+    hot = (
+        est.where(F.col("_pairs") > pairs_per_task)
+        .withColumn("_cells", cells)
+        .withColumn("_gr", rows.cast("int"))
+        .withColumn("_gc", F.ceil(F.col("_cells") / F.col("_gr")).cast("int"))
+        .select("_jk", "_gr", "_gc")
     )
     hot = cut_lineage(hot)
     n_hot = hot.count()
     if n_hot == 0:
-        return conv.withColumn("_salt", F.lit(0)), clicks.withColumn("_c_salt", F.lit(0))
+        return (conv.withColumn("_salt", F.lit(0)).withColumn("_cell", F.lit(0)),
+                clicks.withColumn("_c_salt", F.lit(0)).withColumn("_c_cell", F.lit(0)))
     side = F.broadcast(hot) if n_hot <= HOT_KEY_BROADCAST_ROWS else hot
-    conv_s = conv.join(side, "_jk", "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64("conversion_id"), F.col("_salts")).cast("int")
-        ),
-    ).drop("_salts")
-    clicks_s = clicks.join(side.withColumnRenamed("_jk", "_c_jk"), "_c_jk", "left").withColumn(
-        "_c_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    ).drop("_salts")
+    gr, gc = F.coalesce(F.col("_gr"), F.lit(1)), F.coalesce(F.col("_gc"), F.lit(1))
+    conv_s = (
+        conv.join(side, "_jk", "left")
+        .withColumn("_salt", F.pmod(F.xxhash64("conversion_id"), gr).cast("int"))
+        .withColumn("_cell", F.explode(F.sequence(F.lit(0), gc - 1)))
+        .drop("_gr", "_gc")
+    )
+    clicks_s = (
+        clicks.join(side.withColumnRenamed("_jk", "_c_jk"), "_c_jk", "left")
+        .withColumn("_c_cell", F.pmod(F.xxhash64("click_id"), gc).cast("int"))
+        .withColumn("_c_salt", F.explode(F.sequence(F.lit(0), gr - 1)))
+        .drop("_gr", "_gc")
+    )
     return conv_s, clicks_s
 
 
@@ -346,6 +361,7 @@ def attribute(
     cond = (
         (F.col("_jk") == F.col("_c_jk"))
         & (F.col("_salt") == F.col("_c_salt"))
+        & (F.col("_cell") == F.col("_c_cell"))
         & _pair_condition(keys, "v_family", "c_family", lookback)
         & (F.col("_bucket") == F.col("_c_bucket"))
     )
