@@ -237,16 +237,17 @@ def _exact_address_winners(conv: DataFrame, clicks: DataFrame, keys: Sequence[st
     winners = (
         conv.join(c_key, cond)
         .groupBy("conversion_id")
-        .agg(F.min("click_id").alias("click_id"))
+        .agg(F.min("click_id").alias("_exact_click"))
     )
-    winners = cut_lineage(winners)
-    settled = conv.select("conversion_id", "v_ipv4", F.col("v_ip").isNotNull().alias("has_ip")).join(
-        winners, "conversion_id"
-    ).select(
-        "conversion_id", "v_ipv4", "has_ip", "click_id",
+    # One written table holds every conversion with its exact winner, if any;
+    # both the settled and the remaining conversions are read from it.
+    flagged = cut_lineage(conv.join(winners, "conversion_id", "left"))
+    settled = flagged.where(F.col("_exact_click").isNotNull()).select(
+        "conversion_id", "v_ipv4", F.col("v_ip").isNotNull().alias("has_ip"),
+        F.col("_exact_click").alias("click_id"),
         F.lit(0).cast("bigint").alias("rank_key"), F.lit(0.0).alias("distance"),
     )
-    remaining = conv.join(winners.select("conversion_id"), "conversion_id", "left_anti")
+    remaining = flagged.where(F.col("_exact_click").isNull()).drop("_exact_click")
     return settled, remaining
 
 
@@ -353,7 +354,7 @@ def attribute(
             bounded_lookback=lookback is not None,
         )
     ).withColumn("_c_jk", F.xxhash64(*[F.col(f"c_{k}") for k in keys], F.col("c_family")))
-    conv, reduced = cut_lineage(conv), cut_lineage(reduced)
+    reduced = cut_lineage(reduced)
     exact, conv = _exact_address_winners(conv, reduced, keys, lookback)
     conv_b, clicks_b = _with_lookback_buckets(conv, reduced, lookback)
     conv_b, clicks_b = _salt_hot_keys(conv_b, clicks_b)
