@@ -93,7 +93,13 @@ def approx_distinct_users_by_ad(clicks: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Distinct clicks, attributed conversions and their ratio per ad."""
+    """Distinct clicks, attributed conversions and their ratio per ad.
+
+    ``attributed`` holds one row per conversion (as attribution returns it) and
+    the click side is distinct on (click_id, ad_id), so each conversion meets
+    its ad once and a plain count is its distinct count, without the extra
+    shuffle a distinct aggregation needs.
+    """
     distinct = clicks.select("click_id", "ad_id").distinct()
     per_ad_clicks = (
         distinct.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.count("*").alias("clicks"))
@@ -102,7 +108,7 @@ def conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> DataFrame
         attributed.where(F.col("click_id").isNotNull())
         .join(distinct, "click_id")
         .groupBy("ad_id")
-        .agg(F.countDistinct("conversion_id").alias("conversions"))
+        .agg(F.count("*").alias("conversions"))
     )
     return (
         per_ad_clicks.join(won, "ad_id", "left")
@@ -128,11 +134,15 @@ def attribution_coverage_by_ad(conversions: DataFrame, attributed: DataFrame) ->
 
 
 def winning_click_reuse(attributed: DataFrame) -> DataFrame:
-    """Number of distinct conversions each winning click was credited with."""
+    """Number of distinct conversions each winning click was credited with.
+
+    ``attributed`` holds one row per conversion, so a count with map-side
+    partial sums is the distinct count.
+    """
     return (
         attributed.where(F.col("click_id").isNotNull())
         .groupBy("click_id")
-        .agg(F.countDistinct("conversion_id").alias("conversions_won"))
+        .agg(F.count("*").alias("conversions_won"))
     )
 
 
@@ -173,6 +183,8 @@ def hourly_conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> Da
 
     A conversion counts in the hour of its winning click. Two aggregations with
     map-side partial sums; the join of winners to clicks is on the click id.
+    ``attributed`` holds one row per conversion and the click side one row per
+    (click, ad, hour), so a plain count of winners is their distinct count.
     """
     distinct = (
         clicks.where(F.col("ts_ms").isNotNull() & F.col("ad_id").isNotNull())
@@ -185,7 +197,7 @@ def hourly_conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> Da
         .select("conversion_id", "click_id")
         .join(distinct, "click_id")
         .groupBy("ad_id", "hour_start")
-        .agg(F.countDistinct("conversion_id").alias("conversions"))
+        .agg(F.count("*").alias("conversions"))
     )
     return (
         per_hour.join(won, ["ad_id", "hour_start"], "left")
