@@ -141,6 +141,19 @@ def test_hot_keys_split_over_salts(spark, monkeypatch):
     assert got == _brute_force(clicks, convs)
 
 
+@pytest.mark.parametrize("hot_pairs", [None, 3])
+def test_one_row_per_conversion(spark, monkeypatch, hot_pairs):
+    """Redelivered conversions, exact-address winners and split hot keys still give one row each."""
+    if hot_pairs is not None:
+        monkeypatch.setattr(A, "HOT_KEY_PAIRS", hot_pairs)
+    clicks, convs = _random_rows(5)
+    convs = convs + convs[::3]
+    conv_df, click_df = _frames(spark, clicks, convs)
+    rows = A.attribute(conv_df, click_df).select("conversion_id").collect()
+    assert len(rows) == len({v[0] for v in convs})
+    assert {r[0] for r in rows} == {v[0] for v in convs}
+
+
 def test_counts_without_pairs_match_pair_counts(spark):
     clicks, convs = _random_rows(11)
     conv_df, click_df = _frames(spark, clicks, convs)
