@@ -11,12 +11,13 @@ import numpy as np
 #: Terms of at least so many bytes may have one letter wrong, missing or added.
 FUZZY_BYTES = 6
 
-#: What a misspelled term counts, next to a term as it is.
-FUZZY_WEIGHT = 0.5
-
 
 class LexiconAutomaton:
-    """State 0 is the dead state and 1 the start; ``value`` is 0 unless a state accepts."""
+    """State 0 is the dead state and 1 the start.
+
+    ``value`` is a term's weight where a term ends, the weight with a minus sign
+    where a misspelled one ends, and 0 in all other states.
+    """
 
     def __init__(self, terms: dict[bytes, float]) -> None:
         children: list[dict[int, int]] = [{}]
@@ -75,7 +76,7 @@ class LexiconAutomaton:
             near = [weight[n] for n, e in state if e and size[n] >= FUZZY_BYTES]
             # A term whose last letter is missing.
             near += [weight[c] for n, e in state if not e for c in children[n].values() if size[c] >= FUZZY_BYTES]
-            self.value[i] = max([0.0, *exact]) or FUZZY_WEIGHT * max([0.0, *near])
+            self.value[i] = max([0.0, *exact]) or -max([0.0, *near])
 
     def match(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words (byte ranges of ``text``) match, and what each match is worth."""

@@ -33,6 +33,9 @@ WINDOW = 60
 REPORTING = (b"said", b"says", b"called", b"quote", b"quoted", b"wrote", b"term", b"word")
 QUOTED_WEIGHT = 0.3
 
+#: Text that is matched at once.
+GROUP_BYTES = 1 << 20
+
 TOXIC = 0.7
 
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,10 +45,10 @@ def learn_terms(training: DataFrame) -> dict[bytes, float]:
     """Terms and their log odds from rows with ``text`` and ``toxic``, at most ``MOST_TERMS``."""
     words = training.select("toxic", F.regexp_extract_all(
         ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORDS), F.lit(0)).alias("words"))
-    around = F.xxhash64(F.get("words", F.col("i") - 1), F.lit("_"), F.get("words", F.col("i") + 1))
+    placed = F.transform("words", lambda word, i: F.struct(word.alias("term"), F.xxhash64(
+        F.get("words", i - 1), F.lit("_"), F.get("words", i + 1)).alias("around")))
     seen = (
-        words.where("toxic = 1").select("words", F.posexplode("words").alias("i", "term"))
-        .select("term", around.alias("around")).groupBy("term")
+        words.where("toxic = 1").select(F.inline(placed)).groupBy("term")
         .agg(F.countDistinct("around").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS))
     spread = words.select("toxic", F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(
         F.sum(F.col("toxic").cast("long")).alias("toxic"), F.count("*").alias("texts"))
@@ -66,45 +69,53 @@ def _in_context(raw: bytes, start: int, end: int) -> float:
     return QUOTED_WEIGHT if quoted or reported else 1.0
 
 
-def text_strengths(lexicon: LexiconAutomaton, texts: list[str | None]) -> list[float]:
-    """For each text the sum of its matches' weights."""
-    strengths = []
-    for text in texts:
-        raw = (text or "").replace("“", '"').replace("”", '"').encode("utf-8", "replace")
-        folded = np.frombuffer(raw.translate(FOLD) + b" ", np.uint8)
+def text_strengths(lexicon: LexiconAutomaton, texts: list[str | None]) -> np.ndarray:
+    """For each text the summed weights of its terms and of its misspelled terms."""
+    strengths = np.zeros((len(texts), 2))
+    raws = [(t or "").replace("“", '"').replace("”", '"').encode("utf-8", "replace") for t in texts]
+    begins = np.concatenate([[0], np.cumsum([len(raw) + 1 for raw in raws])])
+    first = 0
+    while first < len(raws):  # some texts at a time, to keep the arrays small
+        last = max(first + 1, int(np.searchsorted(begins, begins[first] + GROUP_BYTES)) - 1)
+        folded = np.frombuffer(b" ".join([*raws[first:last], b""]).translate(FOLD), np.uint8)
         edges = np.flatnonzero(np.diff(np.concatenate([[True], folded == 32]).astype(np.int8)))
         starts, ends = edges[::2], edges[1::2]
         found, worth = lexicon.match(folded, starts, ends)
-        strengths.append(sum(
-            w * _in_context(raw, s, e)
-            for w, s, e in zip(worth.tolist(), starts[found].tolist(), ends[found].tolist())))
+        texts_found = np.searchsorted(begins, starts[found] + begins[first], side="right") - 1
+        shift = begins[first] - begins[texts_found]
+        for i, w, start, end in zip(texts_found.tolist(), worth.tolist(), (starts[found] + shift).tolist(),
+                                    (ends[found] + shift).tolist()):
+            strengths[i, int(w < 0)] += abs(w) * _in_context(raws[i], start, end)
+        first = last
     return strengths
 
 
-def with_strength(docs: DataFrame, terms: dict[bytes, float], keep: list[str]) -> DataFrame:
+def with_strengths(docs: DataFrame, lexicon: LexiconAutomaton, keep: list[str]) -> DataFrame:
+    """Add ``exact`` and ``near``, the strengths of the text, to the ``keep`` columns."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = LexiconAutomaton(terms)
         for batch in batches:
-            strength = pa.array(text_strengths(lexicon, batch.column("text").to_pylist()), pa.float64())
+            exact, near = text_strengths(lexicon, batch.column("text").to_pylist()).T
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), strength], names=[*keep, "strength"])
+                [*(batch.column(c) for c in keep), pa.array(exact), pa.array(near)], names=[*keep, "exact", "near"])
 
     rows = docs.select(*dict.fromkeys([*keep, "text"]))
-    return rows.mapInArrow(score, rows.select(*keep).withColumn("strength", F.lit(0.0)).schema)
+    schema = rows.select(*keep).withColumns({"exact": F.lit(0.0), "near": F.lit(0.0)}).schema
+    return rows.mapInArrow(score, schema)
 
 
-def _fit(strength: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a lightly regularised logistic regression, by Newton steps."""
-    x = np.column_stack([np.ones(len(strength)), strength])
-    weights = np.array([math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)), 0.0])
-    for _ in range(50):
+def fit_weights(strengths: np.ndarray, toxic: np.ndarray) -> list[float]:
+    """Intercept and slopes of a lightly regularised logistic regression, by Newton steps."""
+    x = np.column_stack([np.ones(len(toxic)), strengths.reshape(-1, 2)])
+    weights = np.array([math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)), 0.0, 0.0])
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (p - toxic) + 0.1 * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), gradient)
-        weights = weights - np.clip(step, -2, 2)
+        gradient = x.T @ (p - toxic) + 0.01 * weights
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3), gradient)
+        weights = weights - np.clip(step, -1, 1)
         if abs(step).max() < 1e-6:
             break
-    return float(weights[0]), float(weights[1])
+    return weights.tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -119,14 +130,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     picked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     training = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    terms = learn_terms(training)
-    fitted = with_strength(training, terms, ["toxic"]).groupBy("strength", "toxic").count()
-    known = fitted.collect()  # at most ``training_rows``
-    repeat = [row["count"] for row in known]
-    slope = _fit(np.repeat([row.strength for row in known], repeat).astype(float),
-                 np.repeat([row.toxic for row in known], repeat).astype(float))
-    score = 1 / (1 + F.exp(-(F.lit(slope[0]) + F.lit(slope[1]) * F.col("strength"))))
-    return with_strength(docs, terms, ["doc_id"]).select("doc_id", score.alias("score"))
+    lexicon = LexiconAutomaton(learn_terms(training))
+    known = with_strengths(training, lexicon, ["toxic"]).collect()  # at most ``training_rows``
+    base, exact, near = fit_weights(np.array([(row.exact, row.near) for row in known]),
+                                    np.array([row.toxic for row in known], float))
+    margin = F.lit(base) + exact * F.col("exact") + near * F.col("near")
+    return with_strengths(docs, lexicon, ["doc_id"]).select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
