@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -45,3 +49,23 @@ def running_total(
         .withColumn(name, F.col("_offset") + F.coalesce(F.sum("_value").over(before), F.lit(0)))
         .drop("_value", "_offset", *[f"_{c}" for c in (*group, chunk)])
     )
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables that end where a group of equal ``keys`` ends; the rows must be sorted by them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(k).to_numpy() for k in keys]
+        # The last group may go on in the next batch.
+        start = int(np.argmax(np.logical_and.reduce([c == c[-1] for c in columns])))
+        if held and any(h != c[0] for h, c in zip((held[-1].column(k)[-1].as_py() for k in keys), columns)):
+            yield pa.Table.from_batches(held)
+            held = []
+        if start:
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)

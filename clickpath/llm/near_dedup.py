@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.common import read
+from clickpath.llm.common import read, whole_groups
 from clickpath.llm.components import connected_components
 from clickpath.llm.shingles import BANDS, BINS, ROWS, band_keys, shingle_set, sketch
 from clickpath.sources.storage import cut_lineage
@@ -110,9 +110,7 @@ def _apart(buckets: DataFrame) -> DataFrame:
     """Candidate pairs within each group of ``buckets``, which is sorted by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["key", "cell"]):
             columns = {c: table.column(c).to_numpy() for c in ("key", "band", "cell", "id", "component", "slice")}
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
             key = np.column_stack([columns["key"], columns["cell"]])
@@ -124,20 +122,6 @@ def _apart(buckets: DataFrame) -> DataFrame:
                                            sketches[start:end]):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-        for batch in batches:
-            # The last group of a batch may go on in the next one.
-            last = [batch.column(c)[batch.num_rows - 1].as_py() for c in ("key", "cell")] if batch.num_rows else None
-            if last is None:
-                continue
-            same = (batch.column("key").to_numpy() == last[0]) & (batch.column("cell").to_numpy() == last[1])
-            start = int(np.argmax(same))
-            if start:
-                yield from pairs(pa.Table.from_batches([*held, batch.slice(0, start)]))
-                held = []
-            held.append(batch.slice(start))
-        if held:
-            yield from pairs(pa.Table.from_batches(held))
-
     return buckets.mapInArrow(run, "a long, b long")
 
 

@@ -35,6 +35,16 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
+def byte_sums(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any part of ``line`` follows.
+
+    ``(sums[end] - sums[start]) * inverse[start]`` is equal for equal parts.
+    """
+    power, inverse = _powers(max(12, len(line).bit_length()))
+    sums = np.cumsum((line + np.uint64(1)) * power[:len(line)])
+    return np.concatenate([np.zeros(1, np.uint64), sums]), inverse
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Distinct shingles of five words; the whole text if it has fewer; none without words.
 
@@ -48,8 +58,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     last = max(len(words) - SHINGLE_WORDS, 0)
     starts = np.concatenate([[0], spaces + 1])[:last + 1]
     ends = np.concatenate([spaces, [len(line)]])[-(last + 1):]
-    power, inverse = _powers(max(12, int(len(line)).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((line + np.uint64(1)) * power[:len(line)])])
+    sums, inverse = byte_sums(line)
     return np.unique(mix((sums[ends] - sums[starts]) * inverse[starts]))
 
 
