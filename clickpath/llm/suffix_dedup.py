@@ -27,8 +27,9 @@ LENGTH = 100
 GRAM = 16
 GRAMS = LENGTH - GRAM + 1
 
-#: Text that is transformed at once.
-BLOCK_BYTES = 1 << 20
+#: Text that is transformed at once, if no group needs more. The arrays for so
+#: much fit the cache of a processor.
+BLOCK_BYTES = 1 << 16
 
 STRETCH = ["key", "digest", "doc_id", "start", "count", "periodic"]
 STRETCH_TYPE = "key long, digest long, doc_id long, start int, count int, periodic boolean"
@@ -112,7 +113,7 @@ def _suffix_ranks(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         part = (part[:-width] << np.uint64(8 * width)) | part[width:]
     key, width = part[:len(text)], 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(len(text), np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
         if width >= 128 or rank[order[-1]] == len(text) - 1:
@@ -135,18 +136,22 @@ def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np
     those. After ``length`` steps the search stops.
     """
     order, place = _suffix_ranks(text)
-    border = np.concatenate([[True], text[order][1:] != text[order][:-1]])
+    border = np.concatenate([[1], text[order][1:] != text[order][:-1]]).astype(np.int32)
     after = place[np.minimum(order + 1, len(text) - 1)]
     low, high = np.minimum(after[:-1], after[1:]), np.maximum(after[:-1], after[1:])
-    undecided = np.flatnonzero(~border[1:])
-    for _ in range(length - 1):
-        borders = np.cumsum(border, dtype=np.int32)
-        parted = borders[high[undecided]] != borders[low[undecided]]
-        if not parted.any():
+    undecided = np.flatnonzero(border == 0)
+    low, high = low[undecided - 1], high[undecided - 1]
+    borders, known = np.cumsum(border, dtype=np.int32), 0
+    for step in range(1, length):
+        if borders[-1] == known:
             break
-        border[undecided[parted] + 1] = True
-        undecided = undecided[~parted]
-    return order, np.cumsum(border) - 1
+        known = borders[-1]
+        parted = borders.take(high) != borders.take(low)
+        border[undecided[parted]] = 1
+        if step % 8 == 1:
+            undecided, low, high = undecided[~parted], low[~parted], high[~parted]
+        np.cumsum(border, out=borders)
+    return order, borders - 1
 
 
 def _repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
