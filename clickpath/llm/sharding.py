@@ -77,15 +77,13 @@ def _median_cuts(points: DataFrame, parts: list[tuple[int, int, int]]) -> dict[i
 
 
 def kd_tree_shards(points: DataFrame, dimensions: int, shards: int) -> DataFrame:
-    """Add ``node``, a shard from 0 to ``shards`` - 1, to each row.
+    """Set ``node``, which is 0 in all rows, to a shard from 0 to ``shards`` - 1.
 
-    ``points`` has ``size`` (1 or more) and ``axes``, an array with a position
-    for each dimension. It is read about four times for each level of the tree,
+    ``points`` also has ``size`` (1 or more) and ``axes``, an array with a
+    position for each dimension. It is read about four times for each level of the tree,
     so it should be stored and slim. A node that is to become an odd number of
     shards is cut in that proportion. An empty table stays empty.
     """
-    spark = points.sparkSession
-    points = points.withColumn("node", F.lit(0).cast("long"))
     to_fill = {0: shards}
     while to_fill := {node: k for node, k in to_fill.items() if k > 1}:
         widths = [F.max(F.get("axes", F.lit(i))) - F.min(F.get("axes", F.lit(i)))
@@ -99,7 +97,7 @@ def kd_tree_shards(points: DataFrame, dimensions: int, shards: int) -> DataFrame
         if not parts:
             break
         cuts = _median_cuts(points, parts)
-        table = _rows(spark, "_node, _axis, _cut, _left",
+        table = _rows(points.sparkSession, "_node, _axis, _cut, _left",
                       [(n, axis, cuts[n], to_fill[n] // 2) for n, axis, _ in parts])
         beyond = F.coalesce(_position("_axis") > F.col("_cut"), F.lit(False))
         points = (
@@ -138,7 +136,8 @@ def shard_documents(docs: DataFrame, shards: int | None = None,
     axes = [F.shiftleft(F.col(c).cast("long"), 2 * TIE_BITS) + F.col("tie") for c in ("lang", "source")]
     length = F.shiftleft(magnitude(F.col("size")).cast("long"), 2 * TIE_BITS) + F.col("tie")
     points = cut_lineage(
-        slim.select("doc_id", "size", "text_crc32", F.array(*axes, length).alias("axes")))
+        slim.select("doc_id", "size", "text_crc32", F.array(*axes, length).alias("axes"),
+                    F.lit(0).cast("long").alias("node")))
     total = points.agg(F.count("*").alias("rows"), F.sum("size").alias("size")).first()
     if shards is None:
         shards = max(1, -(-(total["size"] or 0) // target_bytes))
