@@ -109,7 +109,6 @@ def write_metrics_documents(documents: DataFrame, out: str, group: list[str] = G
 
 def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics report per advertiser written as one JSON document each; returns the documents."""
-    docs = report_json(metrics_report(spark, data_dir))
-    out = storage.output_path(spark, "metrics_reports")
-    written = write_metrics_documents(docs, out)
-    return written.select(F.col("advertiser_acct_id").cast("bigint"), "json")
+    docs = storage.cut_lineage(report_json(metrics_report(spark, data_dir)))
+    write_metrics_documents(docs, storage.output_path(spark, "metrics_reports"))
+    return docs

@@ -22,20 +22,17 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_model_per_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all model versions into the current-models table, one row per advertiser.
+    """Merge all model versions into the current-models table; return this input's advertisers.
 
-    The table is a keyed snapshot: each run writes a new version in which an
-    advertiser's row is replaced only by a newer model (later ``trained_at``,
-    then larger ``model_id``), so re-running with the same input is a no-op.
+    The table is a keyed snapshot: each run writes a new version in which every
+    advertiser of the input is replaced, or removed if it has no usable model,
+    and all others stay. Re-running with the same input changes nothing.
     """
-    updates = mdl.current_models(_models(spark, data_dir))
-    table = storage.upsert_snapshot(
-        updates,
-        storage.output_path(spark, "current_models"),
-        key=[GROUP],
-        prefer=[F.desc("trained_at"), F.desc("model_id"), F.desc("versions")],
-    )
-    return table.select(
+    models = _models(spark, data_dir)
+    updates = storage.cut_lineage(mdl.current_models(models))
+    storage.replace_in_snapshot(updates, storage.output_path(spark, "current_models"), GROUP,
+                                models.select(GROUP).distinct())
+    return updates.select(
         GROUP, "model_id", "trained_at", "feature_names", "intercept", "coefficients", "versions"
     )
 

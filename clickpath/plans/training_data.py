@@ -82,7 +82,8 @@ def cluster_training_by_advertiser(spark: SparkSession, data_dir: str) -> DataFr
         training.hint("rebalance", GROUP), storage.output_path(spark, "training_by_advertiser"),
         partition_by=[GROUP],
     )
-    return out.select(*training.columns)
+    # Folder names carry no type; restore the table's own.
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in training.schema])
 
 
 def read_training_paths(spark: SparkSession, data_dir: str) -> DataFrame:

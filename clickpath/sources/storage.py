@@ -183,6 +183,16 @@ def upsert_snapshot(
     return spark.read.parquet(target)
 
 
+def replace_in_snapshot(rows: DataFrame, path: str, key: str, replaced: DataFrame) -> None:
+    """Write a new version with ``rows`` in place of everything stored for the keys in ``replaced``."""
+    spark = rows.sparkSession
+    versions = committed_versions(spark, path)
+    if versions:
+        stored = spark.read.parquet(f"{path}/{_VERSION_DIR}{versions[-1]}")
+        rows = stored.join(replaced, key, "left_anti").unionByName(rows)
+    rows.write.mode("overwrite").parquet(f"{path}/{_VERSION_DIR}{versions[-1] + 1 if versions else 0}")
+
+
 # ---------------------------------------------------------------------------
 # Keyed logs: each micro-batch appends its rows under its own batch folder
 # (rewritten whole if the batch is replayed), and readers merge the log into
