@@ -23,7 +23,8 @@ def xml_escape(text: Column) -> Column:
 
 
 def _number(x: Column) -> Column:
-    return x.cast("double").cast("string")
+    # XML Schema spells infinity INF.
+    return F.replace(x.cast("double").cast("string"), F.lit("Infinity"), F.lit("INF"))
 
 
 def logistic_pmml(
