@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickpath.llm.common import read
 from clickpath.sources.storage import cut_lineage
 
-#: Labelled rows from which the text model is learned, and the most languages.
+#: Labelled rows from which the text model is learned (about), and the most languages.
 TRAINING_ROWS = 20_000
 MOST_LANGUAGES = 64
 
@@ -122,8 +122,8 @@ def identify_language(rows: DataFrame, text: Column, declared: Column, suffix: C
                       keep: list[str], training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``language`` and its ``probability`` to the ``keep`` columns of ``rows``.
 
-    The text model is learned from at most ``training_rows`` rows that declare a
-    language. A text without letters, or unlike every known language, gets a
+    The text model is learned from about ``training_rows`` rows that declare a
+    language, or all if there are fewer. A text without letters, or unlike every known language, gets a
     null language and probability 0. A missing declaration says nothing; a
     missing host or suffix is a host or suffix of its own. Repeated rows are
     judged alike. Columns of ``rows`` that are named like a result are replaced.
@@ -133,10 +133,13 @@ def identify_language(rows: DataFrame, text: Column, declared: Column, suffix: C
     facts = rows.select(
         held, text.alias("text"), F.nullif(F.substring_index(F.lower(F.trim(declared)), "-", 1), F.lit("")).alias("declared"),
         F.coalesce(suffix, F.lit("")).alias("suffix"), F.coalesce(host, F.lit("")).alias("host"))
-    common = [row.declared for row in facts.where("declared IS NOT NULL").groupBy("declared").count()
-              .orderBy(F.desc("count"), "declared").limit(MOST_LANGUAGES).collect()]
-    sample = (facts.where(F.col("declared").isin(common)).select(F.col("declared").alias("language"), "text")
-              .orderBy(F.xxhash64("text")).limit(training_rows))
+    common = {row.declared: row["count"] for row in facts.where("declared IS NOT NULL").groupBy("declared").count()
+              .orderBy(F.desc("count"), "declared").limit(MOST_LANGUAGES).collect()}
+    # Every row has the same chance; a hash decides, so no row has to move.
+    share = min(1.0, training_rows / max(1, sum(common.values())))
+    sample = (facts.where(F.col("declared").isin(list(common)))
+              .where(F.pmod(F.xxhash64("kept", "text"), F.lit(1 << 30)) < share * (1 << 30))
+              .select(F.col("declared").alias("language"), "text"))
     model = learn_trigrams(sample)
     names = F.array(*[F.lit(name) for name in model]) if model else F.array(F.lit(None).cast("string"))
     others = max(1, len(model) - 1)

@@ -55,10 +55,10 @@ def _median_cuts(points: DataFrame, parts: list[tuple[int, int, int]]) -> dict[i
     for digit in reversed(range(DIGITS)):
         wanted = _rows(points.sparkSession, "_node, _axis, _prefix, _rest",
                        [(n, axis, prefix[n], rest[n]) for n, axis, _ in parts])
+        inside = F.shiftright(_position("_axis"), DIGIT_BITS * (digit + 1)) == F.col("_prefix")
         counted = (
-            points.join(wanted, F.col("node") == F.col("_node"))
+            points.join(wanted, (F.col("node") == F.col("_node")) & inside)
             .withColumn("bucket", F.shiftright(_position("_axis"), DIGIT_BITS * digit))
-            .where(F.shiftright("bucket", DIGIT_BITS) == F.col("_prefix"))
             .groupBy("node", "_rest", "bucket").agg(F.sum("size").alias("weight"))
         )
         upto = F.sum("weight").over(Window.partitionBy("node").orderBy("bucket"))
@@ -80,8 +80,8 @@ def kd_tree_shards(points: DataFrame, dimensions: int, shards: int) -> DataFrame
     """Set ``node``, which is 0 in all rows, to a shard from 0 to ``shards`` - 1.
 
     ``points`` also has ``size`` (1 or more) and ``axes``, an array with a
-    position for each dimension. It is read about four times for each level of the tree,
-    so it should be stored and slim. A node that is to become an odd number of
+    position for each dimension. It is read five times for each level of the tree and
+    stored after it, so it should be stored and slim. A node that is to become an odd number of
     shards is cut in that proportion. An empty table stays empty.
     """
     to_fill = {0: shards}
@@ -100,7 +100,7 @@ def kd_tree_shards(points: DataFrame, dimensions: int, shards: int) -> DataFrame
         table = _rows(points.sparkSession, "_node, _axis, _cut, _left",
                       [(n, axis, cuts[n], to_fill[n] // 2) for n, axis, _ in parts])
         beyond = F.coalesce(_position("_axis") > F.col("_cut"), F.lit(False))
-        points = (
+        points = cut_lineage(
             points.join(table, F.col("node") == F.col("_node"), "left")
             .withColumn("node", F.col("node") + F.when(beyond, F.col("_left")).otherwise(0))
             .drop("_node", "_axis", "_cut", "_left")

@@ -29,6 +29,9 @@ RULES = [
 LONGEST_WORD = 20
 MOST_TOKENS = 1 << 16
 
+#: Parts of names that are sent to every task to select the words to count.
+BROADCAST_WORDS = 1_000_000
+
 
 def best_split(name: str, known: dict[str, float], unknown: float) -> list[str]:
     """The likeliest words that make up ``name``.
@@ -52,8 +55,7 @@ def best_split(name: str, known: dict[str, float], unknown: float) -> list[str]:
 def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
     """Split each distinct ``name`` into ``words`` by the word counts of ``texts`` (a column ``text``).
 
-    Only words that stand in some name are counted, so what is kept grows with
-    the names, and each name meets only its own words.
+    Each name meets only the words that stand in it.
     """
     ends = F.sequence(F.lit(1), F.length("name"))
     parts = F.flatten(F.transform(ends, lambda start: F.transform(
@@ -62,9 +64,11 @@ def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = names.where("name <> ''").select("name", F.explode(F.array_distinct(parts)).alias("word"))
     words = texts.select(F.explode(F.regexp_extract_all(
         ascii_lower(F.col("text")), F.lit(f"[a-z0-9]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
-    counts = cut_lineage(words.groupBy("word").agg(F.count("*").alias("n")).join(
-        pieces.select("word").distinct(), "word", "left_semi"))
-    total = (counts.agg(F.sum("n")).first()[0] or 0) + 1
+    wanted = cut_lineage(pieces.select("word").distinct())
+    if wanted.count() <= BROADCAST_WORDS:  # otherwise all words are counted
+        words = words.join(F.broadcast(wanted), "word", "left_semi")
+    counts = cut_lineage(words.groupBy("word").agg(F.count("*").alias("n")))
+    total = (counts.agg(F.sum("n")).first()[0] or 0) + 1  # of the counted words
     known = pieces.join(counts, "word").groupBy("name").agg(
         F.collect_list("word").alias("known"), F.collect_list(F.log(F.col("n") / total)).alias("scores"))
 
