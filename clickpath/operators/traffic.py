@@ -78,13 +78,13 @@ def top_click_ips_by_ad(clicks: DataFrame, top: int = 3) -> DataFrame:
 
 
 def approx_distinct_users_by_ad(clicks: DataFrame, log2_size: int = 14) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (ip, user_agent) pairs per ad.
+    """HyperLogLog estimate of distinct (ip, user_agent) pairs per ad.
 
     The sketch is merged across partitions, so no ad's users are ever gathered
     in one place; a sketch of 2**14 registers counts small ads exactly
     and keeps the error of large ones well inside 5%.
     """
-    user = F.struct("ip", "user_agent")
+    user = F.xxhash64("ip", "user_agent")
     return (
         clicks.where(F.col("ad_id").isNotNull() & F.col("ip").isNotNull()
                      & F.col("user_agent").isNotNull())
