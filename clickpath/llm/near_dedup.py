@@ -24,14 +24,20 @@ from clickpath.sources.storage import cut_lineage
 #: Documents are linked if they share at least this much of their shingles, in percent.
 SIMILARITY = 85
 
-#: Sketches of linked documents agree in fewer coordinates only once in three
-#: million cases: five standard deviations below the mean.
-LEAST_AGREEING = int(BINS * 0.85 - 5 * (BINS * 0.85 * 0.15) ** 0.5)
-
 #: Classes of one band that are compared with one another in one task.
 SLICE = 1024
 
 
+def least_agreeing(similarity: int) -> int:
+    """Coordinates in which the sketches of linked documents agree.
+
+    They agree in fewer only once in three million cases: five standard
+    deviations below the mean.
+    """
+    share = similarity / 100
+    return int(BINS * share - 5 * (BINS * share * (1 - share)) ** 0.5)
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,14 +59,14 @@ def _sketched(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sketches agree as those of linked documents do."""
+def _similar(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) whose sketches agree in ``least`` coordinates or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS)
                           for c in ("one", "other"))
-            near = pa.array((one == other).sum(axis=1) >= LEAST_AGREEING)
+            near = pa.array((one == other).sum(axis=1) >= least)
             yield batch.select(["a", "b"]).filter(near)
 
     return (
@@ -88,7 +94,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame
 
 
 def _compare_apart(members: np.ndarray, parts: np.ndarray, slices: np.ndarray, band: int, across: bool,
-                   sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                   sketches: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Similar members of one band that are in different components.
 
     A pair is reported in the first band that it shares only.
@@ -100,13 +106,13 @@ def _compare_apart(members: np.ndarray, parts: np.ndarray, slices: np.ndarray, b
         rest = np.flatnonzero(apart) + i + 1
         if len(rest):
             same = sketches[rest] == sketches[i]
-            rest, same = rest[near := same.sum(axis=1) >= LEAST_AGREEING], same[near]
+            rest, same = rest[near := same.sum(axis=1) >= least], same[near]
             shared = same.reshape(-1, BANDS, ROWS).all(axis=2)
             rest = rest[shared.argmax(axis=1) == band]
             yield np.full(len(rest), members[i]), members[rest]
 
 
-def _apart(buckets: DataFrame) -> DataFrame:
+def _apart(buckets: DataFrame, least: int) -> DataFrame:
     """Candidate pairs within each group of ``buckets``, which is sorted by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +125,7 @@ def _apart(buckets: DataFrame) -> DataFrame:
                 own = {c: v[start:end] for c, v in columns.items()}
                 across = len(np.unique(own["slice"])) > 1
                 for a, b in _compare_apart(own["id"], own["component"], own["slice"], own["band"][0], across,
-                                           sketches[start:end]):
+                                           sketches[start:end], least):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return buckets.mapInArrow(run, "a long, b long")
@@ -128,12 +134,16 @@ def _apart(buckets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
+    Two are linked if they share ``similarity`` percent of their shingles. Of the
+    pairs at 80 %, the bands miss 2 in 10,000, and fewer of those above it.
+
     Returns doc_id, n_shingles (distinct shingles) and component_id, the smallest
     doc_id of the group, for each row of ``docs``. ``doc_id`` names a document:
     rows that repeat one are expected to be copies. Null and empty texts have no
     shingles and are alone in their group; so are rows without a doc_id, whose
     component_id is null. Other columns are ignored.
     """
+    least = least_agreeing(similarity)
     sketched = cut_lineage(_sketched(docs))
     classes = cut_lineage(sketched.where("digest IS NOT NULL AND doc_id IS NOT NULL")
                           .groupBy("digest").agg(F.min("doc_id").alias("id")))
@@ -147,7 +157,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     # Compare each class with the first one of each of its bands.
     firsts = shared.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = _confirmed(_similar(firsts, sketches), texts, similarity)
+    links = _confirmed(_similar(firsts, sketches, least), texts, similarity)
     found = connected_components(links)
 
     # Compare the classes of a band that are still in different components.
@@ -165,7 +175,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     buckets = (
         cells.select("key", "band", "cell", "id", "component", "slice").join(sketches, "id")
         .repartition("key", "cell").sortWithinPartitions("key", "cell"))
-    more = _confirmed(_apart(buckets), texts, similarity)
+    more = _confirmed(_apart(buckets, least), texts, similarity)
     stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(stars.union(more))
 

@@ -22,6 +22,9 @@ BROADCAST_IDS = 1_000_000
 
 SHARD_BYTES = 128 << 20
 
+#: Percent of their five-word shingles that near duplicates share.
+SIMILARITY = 80
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the documents whose ``doc_id`` is in ``ids``."""
@@ -37,7 +40,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def near_deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one row for each id."""
-    found = cut_lineage(near_duplicates(docs))
+    found = cut_lineage(near_duplicates(docs, SIMILARITY))
     kept = _without(docs, found.where("doc_id <> component_id"))
     repeated = found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
