@@ -277,6 +277,41 @@ def _trapezoid(points: Column) -> Column:
     return F.aggregate(points, zero, step, lambda acc: acc["a"])
 
 
+def curve_points(thresholds: DataFrame, group: Sequence[str] = ("advertiser_acct_id",)) -> DataFrame:
+    """Every point of all six curves as a row (curve, point, x, y)."""
+    group = list(group)
+    values = {"precision": precision(), "recall": recall(), "f1Score": f_beta(1.0), "f2Score": f_beta(2.0)}
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("curve"), F.col("point").cast("int").alias("point"),
+                 F.col("threshold").alias("x"), value.cast("double").alias("y"))
+        for name, value in values.items()
+    ])
+    prc = pr_curve(thresholds, group).select(
+        *group, F.lit("prc").alias("curve"), "point", F.col("recall").alias("x"), F.col("precision").alias("y"))
+    roc = roc_curve(thresholds, group).select(
+        *group, F.lit("roc").alias("curve"), "point", F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    return thresholds.select(*group, F.inline(rows)).unionByName(prc).unionByName(roc)
+
+
+def calibration(
+    scored: DataFrame,
+    group: Sequence[str] = ("advertiser_acct_id",),
+    score: str = "probability",
+    label: str = "label",
+) -> DataFrame:
+    """Mean predicted probability and observed install rate per group and probability band.
+
+    Bands are a tenth wide and numbered from 0; a score on a border is in the upper one.
+    """
+    reached = [(F.col(score) >= F.lit(tenth / 10)).cast("int") for tenth in range(1, 10)]
+    return (
+        usable_scores(scored, score, label)
+        .groupBy(*group, sum(reached[1:], reached[0]).alias("band"))
+        .agg(F.count("*").alias("n"), F.avg(score).alias("mean_probability"),
+             F.avg((F.col(label) > 0.5).cast("double")).alias("install_rate"))
+    )
+
+
 def metrics_report(
     scored: DataFrame,
     identity: dict[str, str],

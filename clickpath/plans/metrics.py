@@ -112,3 +112,22 @@ def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = storage.cut_lineage(report_json(metrics_report(spark, data_dir)))
     write_metrics_documents(docs, storage.output_path(spark, "metrics_reports"))
     return docs
+
+
+def export_metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short JSON summary per advertiser, and its curves as table rows; returns the rows.
+
+    No curve has to fit in one row or task. Only the advertisers in the input
+    have their older summary and points replaced.
+    """
+    points = storage.cut_lineage(M.curve_points(storage.cut_lineage(_thresholds(spark, data_dir)), GROUP))
+    storage.write_table(points.hint("rebalance", *GROUP), storage.output_path(spark, "metric_curves"),
+                        partition_by=GROUP, replace_partitions_only=True)
+    write_metrics_documents(report_json(metrics_summary(spark, data_dir)),
+                            storage.output_path(spark, "metric_summaries"))
+    return points
+
+
+def score_calibration_by_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predicted install probabilities match the installs that happened."""
+    return M.calibration(_scores(spark, data_dir), GROUP)
