@@ -34,82 +34,69 @@ def magnitude(size: Column) -> Column:
     return F.least(F.floor(32 * F.log2(size + 1)), F.lit((1 << VALUE_BITS) - 1))
 
 
-def _rows(spark: SparkSession, columns: str, rows: list[tuple[int, ...]]) -> DataFrame:
-    """A small table of tree nodes; there are fewer of them than shards."""
-    values = ", ".join("(" + ", ".join(f"{v}L" for v in row) + ")" for row in rows)
-    return F.broadcast(spark.sql(f"SELECT * FROM VALUES {values} AS t({columns})"))
-
-
 def _position(axis: str) -> Column:
     return F.get("axes", F.col(axis).cast("int"))
 
 
-def _median_cuts(points: DataFrame, parts: list[tuple[int, int, int]]) -> dict[int, int]:
-    """Per (node, axis, weight): the position up to which the node's rows weigh that much.
+def _median_cuts(points: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node, the position on its ``axis`` up to which its rows weigh ``rest``.
 
     A histogram over the first digit of the positions finds the bucket in which
     the weight is reached; the next digit is counted in that bucket only.
+    Returns node, axis, left and cut.
     """
-    prefix = {node: 0 for node, _, _ in parts}
-    rest = {node: weight for node, _, weight in parts}
+    found = nodes.withColumn("bucket", F.lit(0).cast("long"))
     for digit in reversed(range(DIGITS)):
-        wanted = _rows(points.sparkSession, "_node, _axis, _prefix, _rest",
-                       [(n, axis, prefix[n], rest[n]) for n, axis, _ in parts])
-        inside = F.shiftright(_position("_axis"), DIGIT_BITS * (digit + 1)) == F.col("_prefix")
+        wanted = found.select("node", "axis", "left", "rest", F.col("bucket").alias("prefix"))
         counted = (
-            points.join(wanted, (F.col("node") == F.col("_node")) & inside)
-            .withColumn("bucket", F.shiftright(_position("_axis"), DIGIT_BITS * digit))
-            .groupBy("node", "_rest", "bucket").agg(F.sum("size").alias("weight"))
+            points.select("node", "axes", "size").join(wanted, "node")
+            .where(F.shiftright(_position("axis"), DIGIT_BITS * (digit + 1)) == F.col("prefix"))
+            .withColumn("bucket", F.shiftright(_position("axis"), DIGIT_BITS * digit))
+            .groupBy("node", "axis", "left", "rest", "bucket").agg(F.sum("size").alias("weight"))
         )
         upto = F.sum("weight").over(Window.partitionBy("node").orderBy("bucket"))
-        reached = (
+        found = cut_lineage(
             counted.withColumn("before", upto - F.col("weight"))
-            .where(F.col("before") < F.col("_rest"))
-            .groupBy("node").agg(F.max(F.struct("bucket", "before", "weight")).alias("at"))
-        )
-        for row in reached.collect():  # one row for each node that is divided
-            bucket, before, weight = row["at"]
-            short = rest[row.node] - before
-            # The last row belongs to the side that it leaves closer to its goal.
-            prefix[row.node] = bucket - (digit == 0 and 2 * short < weight)
-            rest[row.node] = short
-    return prefix
+            .where(F.col("before") < F.col("rest"))
+            .groupBy("node", "axis", "left", "rest")
+            .agg(F.max(F.struct("bucket", "before", "weight")).alias("at"))
+            .select("node", "axis", "left", (F.col("rest") - F.col("at.before")).alias("rest"),
+                    "at.bucket", "at.weight"))
+    # The last row belongs to the side that it leaves closer to its goal.
+    closer = (2 * F.col("rest") < F.col("weight")).cast("long")
+    return found.select("node", "axis", "left", (F.col("bucket") - closer).alias("cut"))
 
 
 def kd_tree_shards(points: DataFrame, dimensions: int, shards: int) -> DataFrame:
     """Set ``node``, which is 0 in all rows, to a shard from 0 to ``shards`` - 1.
 
     ``points`` also has ``size`` (1 or more) and ``axes``, an array with a
-    position for each dimension. It is read five times for each level of the tree and
-    stored after it, so it should be stored and slim. A node that is to become an odd number of
-    shards is cut in that proportion. An empty table stays empty.
+    position for each dimension. It is read five times for each level of the
+    tree and stored after it, so it should be stored and slim. The tree's nodes
+    are a table too: their number grows with the corpus. ``fill`` counts the
+    shards that a node is to become; an odd number is cut in that proportion.
+    An empty table stays empty.
     """
-    to_fill = {0: shards}
-    while to_fill := {node: k for node, k in to_fill.items() if k > 1}:
-        widths = [F.max(F.get("axes", F.lit(i))) - F.min(F.get("axes", F.lit(i)))
-                  for i in range(dimensions)]
-        spans = points.groupBy("node").agg(F.sum("size").alias("total"), F.array(*widths).alias("widths"))
-        parts = [
-            (row.node, row.widths.index(max(row.widths)), row.total * (to_fill[row.node] // 2) // to_fill[row.node])
-            for row in spans.collect() if row.node in to_fill  # at most one row for each shard
-        ]
-        parts = [(node, axis, max(weight, 1)) for node, axis, weight in parts]
-        if not parts:
-            break
-        cuts = _median_cuts(points, parts)
-        table = _rows(points.sparkSession, "_node, _axis, _cut, _left",
-                      [(n, axis, cuts[n], to_fill[n] // 2) for n, axis, _ in parts])
-        beyond = F.coalesce(_position("_axis") > F.col("_cut"), F.lit(False))
+    points = points.withColumn("fill", F.lit(shards).cast("long"))
+    widths = F.array(*[F.max(F.get("axes", F.lit(i))) - F.min(F.get("axes", F.lit(i)))
+                       for i in range(dimensions)])
+    # floor(total * left / fill), without a product that could overflow.
+    goal = F.expr("total div fill * left + total % fill * left div fill")
+    for _ in range((shards - 1).bit_length()):
+        nodes = cut_lineage(
+            points.where("fill > 1").groupBy("node", "fill")
+            .agg(F.sum("size").alias("total"), widths.alias("widths"))
+            .withColumn("left", F.expr("fill div 2"))
+            .select("node", (F.array_position("widths", F.array_max("widths")) - 1).alias("axis"), "left",
+                    F.greatest(goal, F.lit(1)).alias("rest")))
+        beyond = F.coalesce(_position("axis") > F.col("cut"), F.lit(False))
         points = cut_lineage(
-            points.join(table, F.col("node") == F.col("_node"), "left")
-            .withColumn("node", F.col("node") + F.when(beyond, F.col("_left")).otherwise(0))
-            .drop("_node", "_axis", "_cut", "_left")
-        )
-        to_fill = {
-            child: k
-            for node, _, _ in parts
-            for child, k in ((node, to_fill[node] // 2), (node + to_fill[node] // 2, (to_fill[node] + 1) // 2))
-        }
+            points.join(_median_cuts(points, nodes), "node", "left")
+            .withColumn("beyond", beyond)
+            .withColumn("node", F.col("node") + F.when(F.col("beyond"), F.col("left")).otherwise(0))
+            .withColumn("fill", F.when(F.col("beyond"), F.col("fill") - F.col("left"))
+                        .otherwise(F.coalesce("left", "fill")))
+            .drop("axis", "left", "cut", "beyond"))
     return points
 
 
