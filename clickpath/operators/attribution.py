@@ -57,7 +57,6 @@ DEFAULT_KEYS = ("ad_id", "user_agent")
 FRONTIER_SALTS = 32
 # Join keys whose (conversions x clicks) exceeds this are split over several tasks.
 HOT_KEY_PAIRS = 250_000
-MAX_SALTS = 256
 # The hot-key table is broadcast only up to this many rows.
 HOT_KEY_BROADCAST_ROWS = 100_000
 # Time buckets of the pair-free click counts: one hour of a key's clicks per window task.
@@ -215,15 +214,57 @@ def _with_lookback_buckets(conv: DataFrame, clicks: DataFrame, lookback: int | N
     return conv_b, clicks_b
 
 
+def _lowest_ids_in_lookback(conv: DataFrame, clicks: DataFrame, keys: Sequence[str], lookback: int) -> DataFrame:
+    """Per conversion the lowest id among clicks of its keys and address in the look-back, if any.
+
+    No pair is formed. Time is cut into spans as long as the look-back, so a
+    conversion can match the clicks before it in its own span, whose lowest id
+    is a running minimum forwards, and the last clicks of the span before,
+    whose lowest id is a running minimum backwards. Both minima run along one
+    ``at``: the time, or the negative time for the second.
+    Columns: conversion_id, _exact_click (null without such a click).
+    """
+    width = F.lit(int(lookback))
+
+    def sides(time: Column, before: Column, shift: int) -> Column:
+        span = F.floor(time / width)
+        return F.inline(F.array(
+            F.struct(span.alias("span"), F.lit(1).alias("way"), time.alias("at")),
+            F.struct((span - shift).alias("span"), F.lit(-1).alias("way"), (-before).alias("at")),
+        ))
+
+    same = [F.col(k).alias(k) for k in keys]
+    asked = conv.where(_not_null("v_time", "v_family", *keys)).select(
+        F.col("_jk").alias("jk"), *same, F.slice("v_parts", 1, 8).alias("address"), F.col("v_family").alias("family"),
+        "conversion_id", F.lit(None).cast("bigint").alias("click"),
+        sides(F.col("v_time"), F.col("v_time") - width, 1))
+    given = clicks.select(
+        F.col("_c_jk").alias("jk"), *[F.col(f"c_{k}").alias(k) for k in keys],
+        F.slice("c_parts", 1, 8).alias("address"), F.col("c_family").alias("family"),
+        F.lit(None).cast("bigint").alias("conversion_id"), F.col("click_id").alias("click"),
+        sides(F.col("c_time"), F.col("c_time"), 0))
+    # At one instant, a click is too late going forwards and still counts going backwards.
+    late = F.col("click").isNotNull() == (F.col("way") == 1)
+    running = (
+        Window.partitionBy("jk", *keys, "family", "address", "span", "way").orderBy("at", late)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        asked.unionByName(given).withColumn("lowest", F.min("click").over(running))
+        .where(F.col("conversion_id").isNotNull())
+        .groupBy("conversion_id").agg(F.min("lowest").alias("_exact_click"))
+    )
+
+
 def _exact_address_winners(conv: DataFrame, clicks: DataFrame, keys: Sequence[str],
                            lookback: int | None) -> tuple[DataFrame, DataFrame]:
     """Settle conversions that have an eligible click at distance 0.
 
     Distance 0 means the same address family and the same first eight
     address parts (for IPv4: the same address). No click can beat it, and among
-    such clicks the lowest id wins, so an equi-join on that address key and a
-    minimum per conversion decide these conversions without forming any other
-    pair. Returns (winners, remaining conversions).
+    such clicks the lowest id wins. Few clicks of an address can still win when
+    there is no look-back, so an equi-join and a minimum decide; with one, all
+    can, and running minima do. Returns (winners, remaining conversions).
     """
     c_key = clicks.select(
         "_c_jk", *[f"c_{k}" for k in keys], "c_family", "c_time", "click_id",
@@ -234,7 +275,7 @@ def _exact_address_winners(conv: DataFrame, clicks: DataFrame, keys: Sequence[st
         & (F.slice("v_parts", 1, 8) == F.col("_c_addr"))
         & _pair_condition(keys, "v_family", "c_family", lookback)
     )
-    winners = (
+    winners = _lowest_ids_in_lookback(conv, clicks, keys, lookback) if lookback is not None else (
         conv.join(c_key, cond)
         .groupBy("conversion_id")
         .agg(F.min("click_id").alias("_exact_click"))
@@ -252,12 +293,12 @@ def _exact_address_winners(conv: DataFrame, clicks: DataFrame, keys: Sequence[st
 
 
 def _salt_hot_keys(conv: DataFrame, clicks: DataFrame,
-                   pairs_per_task: int = None, max_salts: int = None):
+                   pairs_per_task: int | None = None):
     """Spread the pair work of hot join keys over a grid of tasks.
 
     The pairs of a key number at most n_v x n_c (its conversions times its
     clicks). A key above ``pairs_per_task`` gets ``s = ceil(pairs /
-    pairs_per_task)`` cells (at most ``max_salts``) arranged as an r x c grid
+    pairs_per_task)`` cells, however many that are, arranged as an r x c grid
     with r / c close to n_v / n_c: each conversion takes one grid row and is
     copied into the c cells of that row, each click takes one grid column and
     is copied into its r cells, so every conversion still meets every click of
@@ -268,11 +309,10 @@ def _salt_hot_keys(conv: DataFrame, clicks: DataFrame,
     is below ``HOT_KEY_BROADCAST_ROWS``, otherwise it is joined by a shuffle.
     """
     pairs_per_task = pairs_per_task or HOT_KEY_PAIRS
-    max_salts = max_salts or MAX_SALTS
     conv_n = conv.groupBy("_jk").agg(F.count("*").alias("_nv"))
     click_n = clicks.groupBy(F.col("_c_jk").alias("_jk")).agg(F.count("*").alias("_nc"))
     est = conv_n.join(click_n, "_jk").withColumn("_pairs", F.col("_nv") * F.col("_nc"))
-    cells = F.least(F.ceil(F.col("_pairs") / F.lit(pairs_per_task)), F.lit(max_salts))
+    cells = F.ceil(F.col("_pairs") / F.lit(pairs_per_task))
     rows = F.greatest(F.lit(1), F.least(cells, F.round(F.sqrt(cells * F.col("_nv") / F.col("_nc")))))
     hot = (
         est.where(F.col("_pairs") > pairs_per_task)
@@ -335,6 +375,7 @@ def attribute(
     time: str = "ts_ms",
     ip: str = "ip",
     with_rank: bool = False,
+    ipv4: bool | None = None,
 ) -> DataFrame:
     """Winning click per distinct conversion.
 
@@ -343,14 +384,18 @@ def attribute(
     the conversion's address and ``has_ip`` whether it has one. With
     ``with_rank`` the exact integer distance key ``rank_key`` is added, which
     orders winners found in separate runs the same way this run would.
+    ``ipv4`` restricts the run to conversions with, or without, an IPv4 address.
     """
     keys = list(keys)
     conv = distinct_conversions(conversions, keys, conversion_id, time, ip).withColumn(
         "_jk", F.xxhash64(*[F.col(k) for k in keys], F.col("v_family"))
     )
+    eligible = eligible_clicks(clicks, keys, click_id, time, ip, distinct=False)
+    if ipv4 is not None:
+        conv, eligible = conv.where(F.col("v_ipv4") == ipv4), eligible.where(F.col("c_ipv4") == ipv4)
     reduced = _parsed_clicks(
         winnable_clicks(
-            eligible_clicks(clicks, keys, click_id, time, ip, distinct=False), keys,
+            eligible, keys,
             bounded_lookback=lookback is not None,
         )
     ).withColumn("_c_jk", F.xxhash64(*[F.col(f"c_{k}") for k in keys], F.col("c_family")))
@@ -630,6 +675,5 @@ def join_load(conversions: DataFrame, clicks: DataFrame, keys: Sequence[str] = D
     pairs = F.col("conversions") * F.col("clicks")
     return cn.join(kn, [*keys, "address_family"]).select(
         *keys, F.col("address_family").cast("int"), "conversions", "clicks", pairs.alias("max_pairs"),
-        F.when(pairs > budget, F.least(F.ceil(pairs / F.lit(budget)), F.lit(MAX_SALTS)))
-        .otherwise(F.lit(1)).cast("int").alias("salts"),
+        F.when(pairs > budget, F.ceil(pairs / F.lit(budget))).otherwise(F.lit(1)).cast("int").alias("salts"),
     )

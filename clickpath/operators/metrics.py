@@ -9,10 +9,11 @@ area) is a per-row expression, and the areas are plain sums with map-side
 partial aggregation.
 
 Skew. A window over a whole group would hand one task all distinct scores of
-the largest advertiser. Instead scores are cut into ``buckets`` equal-width
-ranges; per-bucket totals give each bucket's starting offset (a window over
-at most ``buckets`` rows per group), and the running sums run inside each
-(group, bucket).
+the largest advertiser. Instead the distinct scores are range-partitioned by
+group and score, so that parts are of nearly equal size however scores
+cluster, and stored with their part number; per-part totals give each part's
+starting offset (a window over at most one row per group and part), and the
+running sums run inside each (group, part).
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SCORE_BUCKETS = 1024
+from clickpath.sources.storage import cut_lineage
+
 # PR curves start at recall 0 with precision 1 by default; the alternative
 # starts at the precision of the highest threshold.
 PR_START_ONE = "one"
@@ -34,12 +36,22 @@ def usable_scores(scored: DataFrame, score: str = "probability", label: str = "l
     return scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
 
 
+def ranged_scores(per_score: DataFrame, group: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Store distinct scores in parts of nearly equal size, numbered by group and falling score.
+
+    By default Spark chooses how many parts, from the session's settings and the data's size.
+    """
+    order = [*[F.asc(c) for c in group], F.desc("threshold")]
+    dealt = per_score.repartitionByRange(*([parts] if parts else []), *order)
+    return cut_lineage(dealt.withColumn("_part", F.spark_partition_id()))
+
+
 def threshold_table(
     scored: DataFrame,
     group: Sequence[str] = ("advertiser_acct_id",),
     score: str = "probability",
     label: str = "label",
-    buckets: int = SCORE_BUCKETS,
+    parts: int | None = None,
 ) -> DataFrame:
     """Columns: group..., threshold, point, tp, fp, d_tp, d_fp, P, N.
 
@@ -48,24 +60,19 @@ def threshold_table(
     """
     group = list(group)
     positive = (F.col(label) > 0.5).cast("bigint")
-    per_score = (
+    per_score = ranged_scores(
         usable_scores(scored, score, label)
         .groupBy(*group, F.col(score).alias("threshold"))
-        .agg(F.sum(positive).alias("d_tp"), F.sum(1 - positive).alias("d_fp"))
-        .withColumn(
-            "_bucket",
-            F.least(F.greatest(F.floor(F.col("threshold") * buckets), F.lit(0)), F.lit(buckets - 1)),
-        )
-    )
-    before = Window.partitionBy(*group).orderBy(F.desc("_bucket")).rowsBetween(
-        Window.unboundedPreceding, -1
+        .agg(F.sum(positive).alias("d_tp"), F.sum(1 - positive).alias("d_fp")),
+        group, parts,
     )
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
     offsets = (
-        per_score.groupBy(*group, "_bucket")
+        per_score.groupBy(*group, "_part")
         .agg(F.sum("d_tp").alias("_b_tp"), F.sum("d_fp").alias("_b_fp"), F.count("*").alias("_b_n"))
         .select(
-            *group, "_bucket",
+            *group, "_part",
             F.coalesce(F.sum("_b_tp").over(before), F.lit(0)).alias("_o_tp"),
             F.coalesce(F.sum("_b_fp").over(before), F.lit(0)).alias("_o_fp"),
             F.coalesce(F.sum("_b_n").over(before), F.lit(0)).alias("_o_n"),
@@ -76,13 +83,13 @@ def threshold_table(
     # Null-safe on the group keys, so a null group is a group like any other.
     renamed = offsets.select(
         *[F.col(c).alias(f"_o_{c}") for c in group],
-        F.col("_bucket").alias("_o_bucket"),
-        *[c for c in offsets.columns if c not in group and c != "_bucket"],
+        F.col("_part").alias("_o_part"),
+        *[c for c in offsets.columns if c not in group and c != "_part"],
     )
-    cond = F.col("_bucket") == F.col("_o_bucket")
+    cond = F.col("_part") == F.col("_o_part")
     for c in group:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    running = Window.partitionBy(*group, "_bucket").orderBy(F.desc("threshold")).rowsBetween(
+    running = Window.partitionBy(*group, "_part").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
@@ -90,7 +97,7 @@ def threshold_table(
         .withColumn("_c_fp", F.sum("d_fp").over(running))
         .withColumn(
             "_c_n",
-            F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(F.desc("threshold"))),
+            F.row_number().over(Window.partitionBy(*group, "_part").orderBy(F.desc("threshold"))),
         )
         .join(renamed, cond)
         .select(
@@ -391,10 +398,14 @@ def metrics_summary(
     score: str = "probability",
     label: str = "label",
     prediction: str = "prediction",
+    thresholds: DataFrame | None = None,
 ) -> DataFrame:
-    """One flat row per group: identity, accuracy and the ROC and PR areas."""
+    """One flat row per group: identity, accuracy and the ROC and PR areas.
+
+    Give the ``thresholds`` of these scores if they are stored already.
+    """
     group = list(group)
-    th = threshold_table(scored, group, score, label)
+    th = thresholds if thresholds is not None else threshold_table(scored, group, score, label)
     out = (
         accuracy(scored, group, score, label, prediction)
         .join(area_under_roc(th, group).withColumnRenamed("area", "areaUnderROC"), group)

@@ -26,9 +26,10 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "ad_conversions"), read_table(spark, data_dir, "ad_clicks")
 
 
-def _attributed(spark: SparkSession, data_dir: str, lookback: int | None = None) -> DataFrame:
+def _attributed(spark: SparkSession, data_dir: str, lookback: int | None = None,
+                ipv4: bool | None = None) -> DataFrame:
     conversions, clicks = _inputs(spark, data_dir)
-    return attr.attribute(conversions, clicks, lookback=lookback)
+    return attr.attribute(conversions, clicks, lookback=lookback, ipv4=ipv4)
 
 
 def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +84,14 @@ def ipv6_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_click_ipv4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest eligible click of every conversion with an IPv4 address."""
-    return _attributed(spark, data_dir).where("is_ipv4").select(
+    return _attributed(spark, data_dir, ipv4=True).select(
         "conversion_id", "click_id", "distance"
     )
 
 
 def closest_click_ipv6(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest comparable click of every conversion with a non-IPv4 address."""
-    return _attributed(spark, data_dir).where("has_ip AND NOT is_ipv4").select(
+    return _attributed(spark, data_dir, ipv4=False).where("has_ip").select(
         "conversion_id", "click_id", "distance"
     )
 

@@ -107,6 +107,11 @@ def write_metrics_documents(documents: DataFrame, out: str, group: list[str] = G
     return written.withColumnRenamed("value", "json")
 
 
+def write_curves(points: DataFrame, out: str, group: list[str] = GROUP) -> None:
+    """Write curve points as a table by group, replacing only the groups present in ``points``."""
+    storage.write_table(points.hint("rebalance", *group), out, partition_by=group, replace_partitions_only=True)
+
+
 def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics report per advertiser written as one JSON document each; returns the documents."""
     docs = storage.cut_lineage(report_json(metrics_report(spark, data_dir)))
@@ -120,11 +125,11 @@ def export_metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     No curve has to fit in one row or task. Only the advertisers in the input
     have their older summary and points replaced.
     """
-    points = storage.cut_lineage(M.curve_points(storage.cut_lineage(_thresholds(spark, data_dir)), GROUP))
-    storage.write_table(points.hint("rebalance", *GROUP), storage.output_path(spark, "metric_curves"),
-                        partition_by=GROUP, replace_partitions_only=True)
-    write_metrics_documents(report_json(metrics_summary(spark, data_dir)),
-                            storage.output_path(spark, "metric_summaries"))
+    scores, found = _scores(spark, data_dir), storage.cut_lineage(_thresholds(spark, data_dir))
+    points = storage.cut_lineage(M.curve_points(found, GROUP))
+    write_curves(points, storage.output_path(spark, "metric_curves"))
+    summary = M.metrics_summary(scores, _identity(spark, data_dir), GROUP, thresholds=found)
+    write_metrics_documents(report_json(summary), storage.output_path(spark, "metric_summaries"))
     return points
 
 

@@ -25,7 +25,8 @@ def dedupe_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         "click_day", traffic.utc_day_of_millis("ts_ms")
     )
     out = storage.write_table(
-        clean, storage.output_path(spark, "clean_clicks"), partition_by=["click_day"]
+        clean.hint("rebalance", "click_day"), storage.output_path(spark, "clean_clicks"),
+        partition_by=["click_day"],
     )
     return out.select(*_clicks(spark, data_dir).columns)
 

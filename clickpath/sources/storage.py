@@ -4,7 +4,8 @@ Output locations come from the session, never from a machine-local temp
 folder, so the same code runs on a laptop and on a cluster with shared storage:
 
 * tables go under ``spark.clickpath.outputRoot`` when set, else under
-  ``<spark.sql.warehouse.dir>/clickpath``;
+  ``<spark.sql.warehouse.dir>/clickpath``; on a cluster one of the two must be
+  set, as Spark's own default is a folder on the local disk;
 * lineage cuts and streaming checkpoints go under ``spark.checkpoint.dir`` when
   the cluster names one, else under ``<output root>/_checkpoints``.
 """
@@ -24,7 +25,11 @@ OUTPUT_ROOT_CONF = "spark.clickpath.outputRoot"
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/clickpath"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        unset = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+        if unset and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"name a shared folder in {OUTPUT_ROOT_CONF} or spark.sql.warehouse.dir")
+        root = f"{warehouse}/clickpath"
     return root.rstrip("/")
 
 

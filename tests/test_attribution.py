@@ -208,7 +208,7 @@ def test_join_load_counts(spark):
     assert load
     for r in load:
         assert r["max_pairs"] == r["conversions"] * r["clicks"]
-        assert r["salts"] == (1 if r["max_pairs"] <= 10 else min(-(-r["max_pairs"] // 10), A.MAX_SALTS))
+        assert r["salts"] == (1 if r["max_pairs"] <= 10 else -(-r["max_pairs"] // 10))
     total = sum(r["conversions"] for r in load)
     usable = {v[0] for v in convs if None not in v}
     assert total <= len(usable)

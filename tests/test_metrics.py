@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.operators import metrics as M
 
@@ -67,16 +68,28 @@ def _exact_auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("buckets", [1024, 3])
-def test_bucketed_running_sums_match_mann_whitney(spark, buckets):
+@pytest.mark.parametrize("parts", [None, 64, 3])
+def test_running_sums_in_parts_match_mann_whitney(spark, parts):
     rnd = random.Random(5)
     rows = [(round(rnd.random(), 2), float(rnd.random() < 0.3)) for _ in range(400)]
     rows += [(None, 1.0), (0.5, None)]
-    th = M.threshold_table(_scored(spark, rows), buckets=buckets)
+    th = M.threshold_table(_scored(spark, rows), parts=parts)
     usable = [(p, y) for p, y in rows if p is not None and y is not None]
     assert math.isclose(M.area_under_roc(th).first()["area"], _exact_auc(usable), rel_tol=1e-12)
 
 
+def test_clustered_scores_are_dealt_evenly(spark):
+    """Nine tenths of the scores lie below 0.001."""
+    rnd = random.Random(3)
+    rows = [(rnd.random() * (0.001 if i % 10 else 1.0), float(rnd.random() < 0.3)) for i in range(4000)]
+    scored = _scored(spark, rows)
+    area = M.area_under_roc(M.threshold_table(scored, parts=8)).first()["area"]
+    assert math.isclose(area, _exact_auc(rows), rel_tol=1e-12)
+    distinct = scored.select("advertiser_acct_id", F.col("probability").alias("threshold")).distinct()
+    dealt = M.ranged_scores(distinct, ["advertiser_acct_id"], 8).groupBy("_part").count().collect()
+    assert max(r["count"] for r in dealt) <= 2 * distinct.count() / 8
+
+
 def test_binned_area_is_exact_when_small_and_close_when_large(spark):
     rnd = random.Random(9)
     rows = [(rnd.random(), float(rnd.random() < 0.4)) for _ in range(3000)]
