@@ -206,3 +206,37 @@ def hourly_conversion_rate_by_ad(clicks: DataFrame, attributed: DataFrame) -> Da
                 F.coalesce("conversions", F.lit(0)).cast("bigint").alias("conversions"))
         .withColumn("conversion_rate", F.col("conversions") / F.col("clicks"))
     )
+
+
+def daily_advertiser_report(clicks: DataFrame, conversions: DataFrame, attributed: DataFrame,
+                            catalog: DataFrame) -> DataFrame:
+    """Clicks, bids, installs and attributed installs per advertiser and UTC day.
+
+    ``conversions`` has one row per conversion id, ``attributed`` the winning
+    click of each. An install counts on its own day, whenever its click was.
+    The catalog names an ad's advertiser; ads that it does not list, or lists
+    without one, are reported together under a null advertiser. Bids that are
+    not plain decimals add nothing. Everything is summed per ad and day before
+    the catalog is joined, so a large ad or advertiser is never in one task.
+    """
+    day = utc_day_of_millis("ts_ms").alias("day")
+    number = F.when(F.col("bid").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.col("bid").try_cast("double"))
+    clicked = (
+        clicks.where("ts_ms IS NOT NULL").select("click_id", "ad_id", "ts_ms", "bid").distinct()
+        .groupBy("ad_id", day)
+        .agg(F.count("*").alias("clicks"), F.coalesce(F.sum(number), F.lit(0.0)).alias("bid_total"),
+             F.lit(0).cast("long").alias("installs"), F.lit(0).cast("long").alias("attributed_installs"))
+    )
+    won = attributed.where("click_id IS NOT NULL").select("conversion_id", F.lit(True).alias("_won"))
+    installed = (
+        conversions.where("ts_ms IS NOT NULL").join(won, "conversion_id", "left")
+        .groupBy("ad_id", day)
+        .agg(F.lit(0).cast("long").alias("clicks"), F.lit(0.0).alias("bid_total"),
+             F.count("*").alias("installs"), F.count("_won").alias("attributed_installs"))
+    )
+    sums = [F.sum(c).alias(c) for c in ("clicks", "bid_total", "installs", "attributed_installs")]
+    return (
+        clicked.unionByName(installed)
+        .join(catalog.select("ad_id", "advertiser_acct_id"), "ad_id", "left")
+        .groupBy("advertiser_acct_id", "day").agg(*sums)
+    )

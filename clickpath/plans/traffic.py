@@ -80,3 +80,11 @@ def approx_time_to_convert_quantiles(spark: SparkSession, data_dir: str) -> Data
 def hourly_conversion_rate_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, attributed conversions and conversion rate per ad and click hour."""
     return traffic.hourly_conversion_rate_by_ad(_clicks(spark, data_dir), _attributed(spark, data_dir))
+
+
+def daily_advertiser_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report an advertiser is shown: clicks, bids, installs and attributed installs by day."""
+    conversions, clicks = _conversions(spark, data_dir), _clicks(spark, data_dir)
+    return traffic.daily_advertiser_report(
+        clicks, attr.first_arrivals(conversions, "conversion_id", ["ts_ms", "ad_id"]),
+        attr.attribute(conversions, clicks), read_table(spark, data_dir, "ad_catalog"))

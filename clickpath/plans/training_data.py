@@ -18,9 +18,10 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "install_training")
 
 
-def active_config(spark: SparkSession, data_dir: str, strict: bool = False) -> cfg.TrainingConfig:
+def active_config(spark: SparkSession, data_dir: str, strict: bool = False,
+                  config_id: int = ACTIVE_CONFIG_ID) -> cfg.TrainingConfig:
     configs = read_table(spark, data_dir, "model_configs")
-    return cfg.resolve_config(configs, ACTIVE_CONFIG_ID, schemas.INSTALL_TRAINING.names, strict)
+    return cfg.resolve_config(configs, config_id, schemas.INSTALL_TRAINING.names, strict)
 
 
 def distinct_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,8 @@ LR_MODELS = _schema(
     ("status", S),
 )
 
+AD_CATALOG = _schema(("ad_id", L), ("advertiser_acct_id", L), ("app_id", S))
+
 MODEL_CONFIGURATION = _schema(
     ("maxIterations", T.ArrayType(I)), ("regParameters", T.ArrayType(D)),
     ("elasticNetParameters", T.ArrayType(D)), ("fitIntercept", B), ("numsFolds", I),
@@ -67,4 +69,5 @@ TABLES = {
     "holdout_scores": HOLDOUT_SCORES,
     "lr_models": LR_MODELS,
     "model_configs": MODEL_CONFIGS,
+    "ad_catalog": AD_CATALOG,
 }

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def read_training_paths(
     ``FileNotFoundError`` naming every one of them before any job starts.
     """
     parts = paths.split(",")
-    missing = [p for p in parts if not p or not _path_exists(spark, p)]
+    missing = [p for p in parts if not p or not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError(f"training input paths do not exist: {missing!r}")
     reader = spark.read.schema(schema)
