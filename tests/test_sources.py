@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +54,19 @@ def test_keyed_snapshot_upsert_is_repeatable(spark):
     got = sorted(tuple(r) for r in storage.read_snapshot(spark, out).collect())
     assert got == [(1, 3), (2, 7), (3, 1)]
     assert storage.committed_versions(spark, out) == [0, 1]
+
+
+@pytest.mark.parametrize("master, warehouse, root", [
+    ("local[8]", "file:/home/me/spark-warehouse", "file:/home/me/spark-warehouse/clickpath"),
+    ("yarn", "hdfs://store/warehouse", "hdfs://store/warehouse/clickpath"),
+    ("yarn", "file:/home/me/spark-warehouse", None),
+])
+def test_cluster_needs_a_shared_output_folder(master, warehouse, root):
+    conf = {"spark.sql.warehouse.dir": warehouse}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: conf.get(key, default)),
+                              sparkContext=SimpleNamespace(master=master))
+    if root is None:
+        with pytest.raises(ValueError):
+            storage.output_root(session)
+    else:
+        assert storage.output_root(session) == root
