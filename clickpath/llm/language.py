@@ -8,7 +8,7 @@ with few texts leans on its address suffix, and a suffix on the whole corpus.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from clickpath.llm.common import read
 from clickpath.sources.storage import cut_lineage
 
-#: Labelled rows from which the text model is learned (about), and the most languages.
+#: Labelled rows of each language from which the text model is learned (about).
 TRAINING_ROWS = 20_000
-MOST_LANGUAGES = 64
 
 #: Trigrams share 2**14 counters for each language.
 BUCKETS = 1 << 14
@@ -38,6 +37,10 @@ MOST_EVIDENCE = 40.0
 #: in all of them than by chance (as a logarithm).
 LEAST_GAIN = -2.0
 
+#: A language with little text to learn from finds nothing so unlikely. There, a
+#: text must be so much likelier than by chance.
+LEAST_THIN_GAIN = 0.2
+
 #: Text that is scored at once.
 GROUP_BYTES = 1 << 20
 
@@ -67,12 +70,13 @@ def learn_trigrams(labelled: DataFrame) -> dict[str, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            names = np.array(batch.column("language").to_pylist(), object)
+            names, own = np.unique(np.array(batch.column("language").to_pylist(), str), return_inverse=True)
             for first, buckets, owner in _groups(batch.column("text").to_pylist()):
-                own = names[owner + first]
-                for name in set(names[first:first + int(owner.max(initial=-1)) + 1]):
-                    counts.setdefault(name, np.zeros(BUCKETS, np.int64))
-                    counts[name] += np.bincount(buckets[own == name], minlength=BUCKETS)
+                cells, sizes = np.unique(own[owner + first] * BUCKETS + buckets, return_counts=True)
+                edges = np.searchsorted(cells, np.arange(len(names) + 1) * BUCKETS)
+                for k in np.flatnonzero(np.diff(edges)):
+                    part = slice(edges[k], edges[k + 1])
+                    counts.setdefault(str(names[k]), np.zeros(BUCKETS, np.int64))[cells[part] % BUCKETS] += sizes[part]
         for name, values in counts.items():
             used = np.flatnonzero(values)
             yield pa.RecordBatch.from_arrays(
@@ -80,16 +84,35 @@ def learn_trigrams(labelled: DataFrame) -> dict[str, np.ndarray]:
                 names=["language", "bucket", "n"])
 
     counted = labelled.select("language", "text").mapInArrow(count, "language string, bucket long, n long")
+    summed = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    # A row for each language, with at most BUCKETS entries.
+    table = summed.groupBy("language").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).toArrow()
     model: dict[str, np.ndarray] = {}
-    for row in counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect():
-        # At most MOST_LANGUAGES * BUCKETS rows.
-        model.setdefault(row.language, np.full(BUCKETS, 0.5))[row.bucket] += row.n
-    return {name: np.log(values / values.sum()) for name, values in sorted(model.items())}
+    for name, counts in zip(table.column("language").to_pylist(), table.column("counts")):
+        values = np.full(BUCKETS, 0.5)
+        values[counts.values.field("bucket").to_numpy()] += counts.values.field("n").to_numpy()
+        model[name] = np.log(values / values.sum())
+    return dict(sorted(model.items()))
+
+
+def _thin(table: np.ndarray) -> np.ndarray:
+    """Languages whose model has too little text to tell noise from them; none if all are such."""
+    thin = table.min(axis=0) + math.log(BUCKETS) > LEAST_GAIN
+    return thin & ~thin.all()
 
 
 def _text_evidence(rows: DataFrame, model: dict[str, np.ndarray], keep: list[str]) -> DataFrame:
-    """Add ``evidence``, a log likelihood for each language, and ``gain``, its best mean over chance."""
+    """Add what text and declaration say.
+
+    ``evidence`` is a log likelihood for each language. ``known`` tells whether
+    the text is in one of them, and ``foreign`` whether it is in none but has
+    letters and declares a language that the model cannot tell from noise.
+    """
     table = np.column_stack(list(model.values())) if model else np.zeros((BUCKETS, 1))
+    thin = _thin(table)
+    least = np.where(thin, LEAST_THIN_GAIN, LEAST_GAIN) - math.log(BUCKETS)
+    number = {name: k for k, name in enumerate(model)}
+    other = math.log((1 - DECLARED_TRUST) / max(1, len(model) - 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,32 +122,49 @@ def _text_evidence(rows: DataFrame, model: dict[str, np.ndarray], keep: list[str
                 sizes[first:first + len(size)] = size
                 for k in range(table.shape[1]):
                     sums[first:first + len(size), k] = np.bincount(owner, table[buckets, k])
-            gain = np.where(sizes > 0, sums.max(axis=1) / np.maximum(sizes, 1) + math.log(BUCKETS), -math.inf)
+            known = (sizes > 0) & (sums > least * sizes[:, None]).any(axis=1)
             evidence = np.maximum(TRIGRAM_WEIGHT * (sums - sums.max(axis=1, keepdims=True)), -MOST_EVIDENCE)
+            names = batch.column("declared").to_pylist()
+            declared = np.array([number.get(name, -1) for name in names], np.int64)
+            told = np.flatnonzero(declared >= 0)
+            evidence[told] += other
+            evidence[told, declared[told]] += math.log(DECLARED_TRUST) - other
+            named = np.array([name is not None for name in names], bool)
+            foreign = ~known & (sizes > 0) & named & ((declared < 0) | thin[declared])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(list(evidence), pa.list_(pa.float64())), pa.array(gain)],
-                names=[*keep, "evidence", "gain"])
+                [*(batch.column(c) for c in keep), pa.array(list(evidence), pa.list_(pa.float64())), pa.array(known),
+                 pa.array(foreign)], names=[*keep, "evidence", "known", "foreign"])
 
-    selected = rows.select(*dict.fromkeys([*keep, "text"]))
+    selected = rows.select(*dict.fromkeys([*keep, "declared", "text"]))
     schema = selected.select(*keep).withColumns(
-        {"evidence": F.array().cast("array<double>"), "gain": F.lit(0.0)}).schema
+        {"evidence": F.array().cast("array<double>"), "known": F.lit(True), "foreign": F.lit(True)}).schema
     return selected.mapInArrow(score, schema)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, not again for each language, and use it in ``body``."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+
 def _normalised(logs: Column) -> Column:
     """Probabilities from log weights."""
-    top = F.array_max(logs)
-    total = F.aggregate(logs, F.lit(0.0), lambda a, x: a + F.exp(x - top))
-    return F.transform(logs, lambda x: F.exp(x - top) / total)
+    weights = _let(F.array_max(logs), lambda top: F.transform(logs, lambda x: F.exp(x - top)))
+    return _let(weights, lambda values: _let(_sum(values), lambda total: F.transform(values, lambda x: x / total)))
 
 
 def identify_language(rows: DataFrame, text: Column, declared: Column, suffix: Column, host: Column,
                       keep: list[str], training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``language`` and its ``probability`` to the ``keep`` columns of ``rows``.
 
-    The text model is learned from about ``training_rows`` rows that declare a
-    language, or all if there are fewer. A text without letters, or unlike every known language, gets a
-    null language and probability 0. A missing declaration says nothing; a
+    The text model knows every declared language. It learns each from about
+    ``training_rows`` rows that declare it, or all if there are fewer. A text
+    without letters, or unlike every known language, gets a null language and
+    probability 0. If it declares a language with too little text to know it by,
+    the declaration is believed. A missing declaration says nothing; a
     missing host or suffix is a host or suffix of its own. Repeated rows are
     judged alike. Columns of ``rows`` that are named like a result are replaced.
     """
@@ -133,47 +173,44 @@ def identify_language(rows: DataFrame, text: Column, declared: Column, suffix: C
     facts = rows.select(
         held, text.alias("text"), F.nullif(F.substring_index(F.lower(F.trim(declared)), "-", 1), F.lit("")).alias("declared"),
         F.coalesce(suffix, F.lit("")).alias("suffix"), F.coalesce(host, F.lit("")).alias("host"))
-    common = {row.declared: row["count"] for row in facts.where("declared IS NOT NULL").groupBy("declared").count()
-              .orderBy(F.desc("count"), "declared").limit(MOST_LANGUAGES).collect()}
-    # Every row has the same chance; a hash decides, so no row has to move.
-    share = min(1.0, training_rows / max(1, sum(common.values())))
-    sample = (facts.where(F.col("declared").isin(list(common)))
-              .where(F.pmod(F.xxhash64("kept", "text"), F.lit(1 << 30)) < share * (1 << 30))
+    declaring = facts.where("declared IS NOT NULL")
+    shares = declaring.groupBy("declared").agg((training_rows / F.count("*")).alias("share"))
+    # Every row of a language has the same chance; a hash decides, so no row has to move.
+    sample = (declaring.join(F.broadcast(shares), "declared")
+              .where(F.pmod(F.xxhash64("kept", "text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
               .select(F.col("declared").alias("language"), "text"))
     model = learn_trigrams(sample)
-    names = F.array(*[F.lit(name) for name in model]) if model else F.array(F.lit(None).cast("string"))
-    others = max(1, len(model) - 1)
-    told = F.transform(names, lambda name: F.when(F.col("declared").isNull() | ~F.array_contains(names, F.col("declared")), 0.0)
-                       .when(name == F.col("declared"), math.log(DECLARED_TRUST))
-                       .otherwise(math.log((1 - DECLARED_TRUST) / others)))
-    scored = _text_evidence(facts, model, ["kept", "declared", "suffix", "host"]).withColumn(
-        "evidence", F.zip_with("evidence", told, lambda a, b: a + b)).drop("declared")
-    scored = cut_lineage(scored)
+    names = F.lit(list(model)) if model else F.array(F.lit(None).cast("string"))
+    scored = cut_lineage(_text_evidence(facts, model, ["kept", "declared", "suffix", "host"]))
 
     # Each text gives every language its probability; hosts and suffixes sum them.
     size = max(1, len(model))
-    sums = [F.sum(F.get(_normalised(F.col("evidence")), F.lit(k))).alias(f"n{k}") for k in range(size)]
-    hosts = scored.where(F.col("gain") > LEAST_GAIN).groupBy("suffix", "host").agg(*sums)
-    suffixes = hosts.groupBy("suffix").agg(*[F.sum(f"n{k}").alias(f"s{k}") for k in range(size)])
-    whole = suffixes.agg(*[F.sum(f"s{k}") for k in range(size)]).first()
-    counts = [whole[k] or 0.0 for k in range(size)]
-    base = [(c + 1.0) / (sum(counts) + size) for c in counts]
-
-    def smoothed(columns: list[str], above: list[Column]) -> list[Column]:
-        total = sum((F.col(c) for c in columns), F.lit(PRIOR_TEXTS))
-        return [(F.col(c) + PRIOR_TEXTS * prior) / total for c, prior in zip(columns, above)]
-
-    by_suffix = smoothed([f"s{k}" for k in range(size)], [F.lit(p) for p in base])
-    by_host = smoothed([f"n{k}" for k in range(size)], by_suffix)
-    priors = hosts.join(suffixes, "suffix").select("suffix", "host", F.array(*[F.log(p) for p in by_host]).alias("prior"))
+    hosts = (scored.where("known").select("suffix", "host", F.posexplode(_normalised(F.col("evidence"))).alias("k", "p"))
+             .groupBy("suffix", "host", "k").agg(F.sum("p").alias("n")))
+    hosts = cut_lineage(hosts)
+    suffixes = hosts.groupBy("suffix", "k").agg(F.sum("n").alias("n"))
+    whole = {row.k: row.n for row in hosts.groupBy("k").agg(F.sum("n").alias("n")).collect()}  # a row for each language
+    total = sum(whole.values())
+    base = F.lit([(whole.get(k, 0.0) + 1.0) / (total + size) for k in range(size)])
+
+    def by_language(sums: DataFrame, group: list[str], name: str) -> DataFrame:
+        return sums.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("k", "n"))).getField("n").alias(name))
+
+    def smoothed(counts: Column, above: Column) -> Column:
+        return _let(_sum(counts) + PRIOR_TEXTS, lambda texts: F.zip_with(
+            counts, above, lambda n, prior: (n + PRIOR_TEXTS * prior) / texts))
+
+    of_suffix = by_language(suffixes, ["suffix"], "counts").select("suffix", smoothed(F.col("counts"), base).alias("above"))
+    priors = by_language(hosts, ["suffix", "host"], "counts").join(of_suffix, "suffix").select(
+        "suffix", "host", F.transform(smoothed(F.col("counts"), F.col("above")), lambda p: F.log(p)).alias("prior"))
     fused = scored.join(priors, ["suffix", "host"], "left").withColumn("posterior", _normalised(F.when(
         F.col("prior").isNull(), F.col("evidence")).otherwise(F.zip_with("evidence", "prior", lambda a, b: a + b))))
     sure = F.array_max("posterior")
-    known = F.col("gain") > LEAST_GAIN
+    likeliest = F.get(names, (F.array_position("posterior", sure) - 1).cast("int"))
     return fused.select(
         *[F.col("kept")[c].alias(c) for c in keep],
-        F.when(known, F.get(names, (F.array_position("posterior", sure) - 1).cast("int"))).alias("language"),
-        F.when(known, sure).otherwise(0.0).alias("probability"))
+        F.when(F.col("known"), likeliest).when(F.col("foreign"), F.col("declared")).alias("language"),
+        F.when(F.col("known"), sure).when(F.col("foreign"), DECLARED_TRUST).otherwise(0.0).alias("probability"))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
