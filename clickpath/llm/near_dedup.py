@@ -46,10 +46,10 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 for text in part.column("text").to_pylist():
                     elements = shingle_set(text)
                     sizes.append(len(elements))
-                    bins = sketch(elements) if len(elements) else None
+                    bins = sketch(elements).astype(np.uint8) if len(elements) else None
                     digests.append(None if bins is None else hashlib.blake2b(elements.tobytes(), digest_size=16).digest())
                     bands.append(None if bins is None else band_keys(bins))
-                    sketches.append(None if bins is None else bins.astype(np.uint8).tobytes())
+                    sketches.append(None if bins is None else bins.tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                      pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
@@ -97,7 +97,8 @@ def _compare_apart(members: np.ndarray, parts: np.ndarray, slices: np.ndarray, b
                    sketches: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Similar members of one band that are in different components.
 
-    A pair is reported in the first band that it shares only.
+    A pair is reported in the first band that it shares only. It meets there, as
+    band keys are made from the same bytes.
     """
     for i in range(len(members) - 1):
         apart = parts[i + 1:] != parts[i]

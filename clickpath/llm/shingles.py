@@ -84,9 +84,10 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return bins
 
 
-def band_keys(bins: np.ndarray) -> np.ndarray:
-    """One key for each band; equal keys mean equal values in the band."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in bins.reshape(BANDS, ROWS).T:
-        keys = mix(keys * np.uint64(_BASE) + column)
-    return keys.view(np.int64)
+def band_keys(stored: np.ndarray) -> np.ndarray:
+    """One key for each band of a sketch of one byte for each coordinate.
+
+    The eight bytes of a band are one number, so keys are equal if, and only if,
+    all bytes of the band are.
+    """
+    return mix(stored.view(np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(_BASE)).view(np.int64)
