@@ -4,7 +4,8 @@ Every string of ``LENGTH`` bytes is keyed by the smallest hash of the short
 strings in it, so equal ones share a key wherever they stand. Stretches with one
 key that are equal as a whole are settled at once. Those that differ are brought
 together by key; breadth-first backward extension then tells which of their
-strings have a common prefix of ``LENGTH`` bytes.
+strings have a common prefix of ``LENGTH`` bytes. Keys with more text than a task
+should hold are settled by a digest of every string instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ GRAMS = LENGTH - GRAM + 1
 #: much fit the cache of a processor.
 BLOCK_BYTES = 1 << 16
 
+#: Text of one key that is transformed in one task.
+LARGE_BYTES = 4 << 20
+
 STRETCH = ["key", "digest", "doc_id", "start", "count", "periodic"]
 STRETCH_TYPE = "key long, digest long, doc_id long, start int, count int, periodic boolean"
 
@@ -91,16 +95,37 @@ def _settle(found: DataFrame) -> DataFrame:
     """Keep the stretches that repeat (``open`` false) or that may do so in part (true)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"]):
-            key, digest = (table.column(c).to_numpy() for c in ("key", "digest"))
-            new_key = np.concatenate([[True], key[1:] != key[:-1]])
-            first = new_key | np.concatenate([[True], digest[1:] != digest[:-1]])
-            group = np.cumsum(new_key) - 1
-            several = np.bincount(group, first)[group] > 1
-            open_ = first & (several | table.column("periodic").to_numpy())
-            chosen = pa.array(open_ | ~first)
-            kept = table.select(["key", "doc_id", "start", "count"]).append_column("open", pa.array(open_)).filter(chosen)
-            yield from kept.combine_chunks().to_batches()
+        def settled(rows: pa.RecordBatch, open_: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+            columns = [rows.column(c) for c in ("key", "doc_id", "start", "count")]
+            return pa.RecordBatch.from_arrays(
+                [*columns, pa.array(open_)], names=["key", "doc_id", "start", "count", "open"]).filter(pa.array(chosen))
+
+        # A key may have more rows than fit in memory. Only its first row waits
+        # until another digest or another key follows.
+        waiting, last = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, digest = (batch.column(c).to_numpy() for c in ("key", "digest"))
+            periodic = batch.column("periodic").to_numpy(zero_copy_only=False)
+            new_key = np.concatenate([[last is None or key[0] != last[0]], key[1:] != key[:-1]])
+            first = new_key | np.concatenate([[last is None or digest[0] != last[1]], digest[1:] != digest[:-1]])
+            group = np.cumsum(new_key)  # 0 for the key that the batch before ended with
+            others = np.bincount(group, first & ~new_key, minlength=group[-1] + 1) > 0
+            if waiting is not None and (others[0] or group[-1]):
+                open_ = np.array([others[0] or waiting.column("periodic")[0].as_py()])
+                yield settled(waiting, open_, open_)
+                waiting = None
+            open_ = first & (~new_key | others[group] | periodic)
+            chosen = open_ | ~first
+            if group[-1] and not others[-1]:
+                at = int(np.flatnonzero(new_key)[-1])
+                waiting, chosen[at] = batch.slice(at, 1), False
+            last = key[-1], digest[-1]
+            yield settled(batch, open_, chosen)
+        if waiting is not None:
+            open_ = waiting.column("periodic").to_numpy(zero_copy_only=False)
+            yield settled(waiting, open_, open_)
 
     ordered = found.repartition("key").sortWithinPartitions("key", "digest", "doc_id", "start")
     return ordered.mapInArrow(run, "key long, doc_id long, start int, count int, open boolean")
@@ -200,6 +225,27 @@ def _compare(regions: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "doc_id long, start int, end int")
 
 
+def _compare_large(regions: DataFrame) -> DataFrame:
+    """As ``_compare``, by digests of all long strings, so that no task needs the whole of a key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, start, count, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "count", "text"))):
+                line, digests = np.frombuffer(text, np.uint8), []
+                for symbols in (line, mix(line + np.uint64(1))):
+                    sums, inverse = byte_sums(symbols)
+                    digests.append(mix((sums[LENGTH:] - sums[:-LENGTH]) * inverse[:count]).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, digests), pa.array(np.full(count, doc)),
+                     pa.array(np.arange(start, start + count, dtype=np.int32))], names=["one", "two", "doc_id", "start"])
+
+    strings = regions.mapInArrow(run, "one long, two long, doc_id long, start int")
+    place = F.struct("doc_id", "start")
+    firsts = strings.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(firsts, ["one", "two"]).where(place != F.col("first")).select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def _regions(work: DataFrame) -> DataFrame:
     """The text of each open stretch."""
 
@@ -263,7 +309,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = cut_lineage(_settle(_stretches(unique)))
     by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "count", "open")).alias("found"))
     work = cut_lineage(docs.select("doc_id", "text").join(by_doc, "doc_id"))
-    more = _compare(_regions(work)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more"))
+    large = cut_lineage(found.where("open").groupBy("key").agg(F.sum(F.col("count") + LENGTH - 1).alias("bytes"))
+                        .where(F.col("bytes") > LARGE_BYTES).select("key"))
+    regions = _regions(work)
+    if large.isEmpty():
+        spans = _compare(regions)
+    else:  # there are few, as each has much text
+        spans = _compare(regions.join(F.broadcast(large), "key", "left_anti")).union(
+            _compare_large(regions.join(F.broadcast(large), "key", "left_semi")))
+    more = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more"))
     cut = _cut(work.join(more, "doc_id", "left")).unionByName(copies.join(whole, "doc_id").select(
         "doc_id", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
         F.sha2(F.lit(""), 256).alias("kept_sha256")))
