@@ -18,6 +18,11 @@ from clickpath.llm.ordering import with_next
 #: Words in a k-mer.
 KMER_WORDS = 3
 
+#: Where words part: at white space, and around each character of a script that
+#: is written without spaces.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+BETWEEN_WORDS = rf"[\s\p{{Z}}]|(?<={UNSPACED})|(?={UNSPACED})"
+
 #: The k-mers with the smallest hashes that a text keeps. They are dealt to
 #: 2**6 slots, and the two smallest of a slot are hashed together.
 SELECTED, SLOT_BITS, IN_SLOT = 256, 6, 2
@@ -75,7 +80,8 @@ def _numbered(keys: Column) -> Column:
 def order_minhash(text: Column) -> Column:
     """The fingerprint of a text: a sorted array with one number for each filled slot.
 
-    Words are separated by spaces. A text of fewer than three words is one
+    Words are separated by white space; in scripts without spaces, each character
+    is a word. A text of fewer than three words is one
     k-mer. The work is in proportion to the length, but for sorting.
     """
 
@@ -116,7 +122,7 @@ def order_minhash(text: Column) -> Column:
 
         return F.array_compact(F.transform(chosen, value))
 
-    minimal = F.slice(F.sort_array(_numbered(_let(F.split(text, " "), kmers))), 1, SELECTED)
+    minimal = F.slice(F.sort_array(_numbered(_let(F.split(text, BETWEEN_WORDS), kmers))), 1, SELECTED)
     hashed = _let(F.sort_array(F.transform(minimal, by_slot)), select)
     return F.when(F.length(text) > 0, hashed).otherwise(F.array().cast("array<int>"))
 
