@@ -25,11 +25,11 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
-#: Longest word that segmentation looks for, and the most tokens of the classifier.
+#: Longest word that segmentation looks for.
 LONGEST_WORD = 20
-MOST_TOKENS = 1 << 16
 
-#: Parts of names that are sent to every task to select the words to count.
+#: Parts of names, to select the words to count, or weights of tokens that are
+#: sent to every task; more of them are joined instead.
 BROADCAST_WORDS = 1_000_000
 
 
@@ -121,15 +121,16 @@ def judge_urls(pages: DataFrame, texts: DataFrame) -> DataFrame:
         .alias("token")))
 
     # Naive Bayes with add-one smoothing over the tokens of ruled addresses.
-    counts = (tokens.where("ruled IS NOT NULL").groupBy("token").agg(
-        F.count_if(F.col("ruled") == "block").alias("block"), F.count_if(F.col("ruled") == "allow").alias("allow"))
-        .orderBy(F.desc(F.col("block") + F.col("allow")), "token").limit(MOST_TOKENS))
+    counts = cut_lineage(tokens.where("ruled IS NOT NULL").groupBy("token").agg(
+        F.count_if(F.col("ruled") == "block").alias("block"), F.count_if(F.col("ruled") == "allow").alias("allow")))
     sums = counts.agg(F.sum("block"), F.sum("allow"), F.count("*")).first()
     block, allow = (sums[0] or 0) + sums[2] + 1, (sums[1] or 0) + sums[2] + 1
     odds = F.log((F.col("block") + 1) / block) - F.log((F.col("allow") + 1) / allow)
     classes = parsed.agg(F.count_if(F.col("ruled") == "block"), F.count_if(F.col("ruled") == "allow")).first()
     prior = math.log((classes[0] + 1) / (classes[1] + 1))
-    weights = F.broadcast(counts.select("token", odds.alias("odds")))  # at most MOST_TOKENS rows
+    weights = counts.select("token", odds.alias("odds"))
+    if sums[2] <= BROADCAST_WORDS:
+        weights = F.broadcast(weights)
     scores = tokens.join(weights, "token").groupBy("row").agg(F.sum("odds").alias("odds"))
     score = F.coalesce("odds", F.lit(0.0)) + prior
     return parsed.join(scores, "row", "left").select(
