@@ -6,23 +6,27 @@ word at one edit from it. All words of a batch step through the table together.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 #: Terms of at least so many bytes may have one letter wrong, missing or added.
-FUZZY_BYTES = 6
+FUZZY_BYTES = 4
 
 
 class LexiconAutomaton:
     """State 0 is the dead state and 1 the start.
 
     ``value`` is a term's weight where a term ends, the weight with a minus sign
-    where a misspelled one ends, and 0 in all other states.
+    where a misspelled one ends, and 0 in all other states. ``correct`` lists
+    words that are no misspellings, however close to a term they are.
     """
 
-    def __init__(self, terms: dict[bytes, float]) -> None:
+    def __init__(self, terms: dict[bytes, float], correct: Iterable[bytes] = ()) -> None:
         children: list[dict[int, int]] = [{}]
         weight, long = [0.0], [0]
-        for term, value in terms.items():
+        ends = set()
+        for term, value in [*terms.items(), *((word, 0.0) for word in correct if word not in terms)]:
             node = 0
             for i, byte in enumerate(term):
                 if byte not in children[node]:
@@ -31,10 +35,12 @@ class LexiconAutomaton:
                     weight.append(0.0)
                     long.append(0)
                 node = children[node][byte]
-                if len(term) >= FUZZY_BYTES:
+                if value and len(term) >= FUZZY_BYTES:
                     long[node] = 1
             weight[node] = value
-            long[0] |= len(term) >= FUZZY_BYTES
+            if not value:
+                ends.add(node)
+            long[0] |= bool(value) and len(term) >= FUZZY_BYTES
         size = [0] * len(children)
         for node, own in enumerate(children):
             for child in own.values():
@@ -72,6 +78,8 @@ class LexiconAutomaton:
         self.table = np.array(rows, np.int32)
         self.value = np.zeros(len(todo))
         for state, i in number.items():
+            if any(not e and n in ends for n, e in state):
+                continue
             exact = [weight[n] for n, e in state if not e]
             near = [weight[n] for n, e in state if e and size[n] >= FUZZY_BYTES]
             # A term whose last letter is missing.

@@ -25,7 +25,7 @@ TRAINING_ROWS = 20_000
 #: A term stands in toxic texts between so many different pairs of neighbours,
 #: and its odds there are so much higher (as a logarithm). Copies of a text have
 #: the same neighbours and count once.
-LEAST_CONTEXTS, LEAST_LOG_ODDS, MOST_TERMS = 5, 4.0, 400
+LEAST_CONTEXTS, LEAST_LOG_ODDS = 5, 4.0
 
 #: The context window in bytes before and after a match, words in it that report
 #: speech, and what a quoted or reported match counts.
@@ -42,7 +42,7 @@ WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def learn_terms(training: DataFrame) -> dict[bytes, float]:
-    """Terms and their log odds from rows with ``text`` and ``toxic``, at most ``MOST_TERMS``."""
+    """Terms and their log odds from rows with ``text`` and ``toxic``."""
     words = training.select("toxic", F.regexp_extract_all(
         ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORDS), F.lit(0)).alias("words"))
     placed = F.transform("words", lambda word, i: F.struct(word.alias("term"), F.xxhash64(
@@ -58,10 +58,25 @@ def learn_terms(training: DataFrame) -> dict[bytes, float]:
         (F.col("texts") - F.col("toxic") + 0.5) / (clean + 1.0))
     best = (
         seen.join(spread, "term").select("term", odds.alias("odds")).where(F.col("odds") >= LEAST_LOG_ODDS)
-        .orderBy(F.desc("odds"), "term").limit(MOST_TERMS).collect())
+        .orderBy(F.desc("odds"), "term").collect())  # from a bounded number of rows
     return {row.term.encode(): row.odds for row in best}
 
 
+def correct_words(training: DataFrame, lexicon: LexiconAutomaton) -> list[bytes]:
+    """Words of texts that are not toxic and differ from a term by one edit: they are no misspellings of it."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [w.encode() for w in batch.column("word").to_pylist()]
+            edges = np.cumsum([0, *(len(w) for w in words)])
+            found, worth = lexicon.match(np.frombuffer(b"".join(words), np.uint8), edges[:-1], edges[1:])
+            yield batch.take(pa.array(found[worth < 0]))
+
+    words = training.where("toxic = 0").select(F.explode(F.regexp_extract_all(
+        ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORDS), F.lit(0))).alias("word")).distinct()
+    return sorted(row.word.encode() for row in words.mapInArrow(close, "word string").collect())
+
+
 def _in_context(raw: bytes, start: int, end: int) -> float:
     before, after = raw[max(0, start - WINDOW):start], raw[end:end + WINDOW]
     quoted = before.count(b'"') % 2 and b'"' in after
@@ -130,7 +145,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     picked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     training = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    lexicon = LexiconAutomaton(learn_terms(training))
+    terms = learn_terms(training)
+    lexicon = LexiconAutomaton(terms, correct_words(training, LexiconAutomaton(terms)))
     known = with_strengths(training, lexicon, ["toxic"]).collect()  # at most ``training_rows``
     base, exact, near = fit_weights(np.array([(row.exact, row.near) for row in known]),
                                     np.array([row.toxic for row in known], float))

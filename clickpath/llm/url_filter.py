@@ -63,12 +63,12 @@ def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
         lambda size: F.substring("name", start, size))))
     pieces = names.where("name <> ''").select("name", F.explode(F.array_distinct(parts)).alias("word"))
     words = texts.select(F.explode(F.regexp_extract_all(
-        ascii_lower(F.col("text")), F.lit(f"[a-z0-9]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
+        ascii_lower(F.col("text")), F.lit("[a-z0-9]+"), F.lit(0))).alias("word"))
     wanted = cut_lineage(pieces.select("word").distinct())
     if wanted.count() <= BROADCAST_WORDS:  # otherwise all words are counted
         words = words.join(F.broadcast(wanted), "word", "left_semi")
     counts = cut_lineage(words.groupBy("word").agg(F.count("*").alias("n")))
-    total = (counts.agg(F.sum("n")).first()[0] or 0) + 1  # of the counted words
+    total = (texts.agg(F.sum(F.regexp_count("text", F.lit("[A-Za-z0-9]+")))).first()[0] or 0) + 1
     known = pieces.join(counts, "word").groupBy("name").agg(
         F.collect_list("word").alias("known"), F.collect_list(F.log(F.col("n") / total)).alias("scores"))
 
