@@ -179,8 +179,28 @@ def common_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np
     return order, borders - 1
 
 
+def _may_repeat(texts: list[bytes], counts: np.ndarray) -> np.ndarray:
+    """Which texts share the digest of a long string with another place; the others share no string."""
+    sums, inverse = byte_sums(np.frombuffer(b"".join(texts), np.uint8))
+    begins = np.cumsum([0, *map(len, texts[:-1])])
+    owner = np.repeat(np.arange(len(texts)), counts)
+    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
+    digests = (sums[at + LENGTH] - sums[at]) * inverse[at]
+    order = np.argsort(digests)
+    same = digests[order][1:] == digests[order][:-1]
+    chosen = np.zeros(len(texts), bool)
+    chosen[owner[order[1:][same]]] = True
+    chosen[owner[order[:-1][same]]] = True
+    return chosen
+
+
 def _repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Runs (doc_id, start, end) of long strings that also start earlier in some stretch."""
+    chosen = _may_repeat(texts, counts)
+    if not chosen.any():
+        return
+    texts = [t for t, c in zip(texts, chosen.tolist()) if c]
+    docs, starts, counts = docs[chosen], starts[chosen], counts[chosen]
     line = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
     order, classes = common_prefix_classes(line, LENGTH)
@@ -296,8 +316,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id``, or before in the same
     one. Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and the
     SHA-256 of what is left. Null and empty texts, and those under 100 bytes,
-    lose nothing. ``doc_id`` must name one row; other columns are ignored.
+    lose nothing. Rows of one id come in the order of their texts, and rows
+    without an id after all others. Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        # Numbers in the order of the ids take their place.
+        order = F.asc_nulls_last("doc_id")
+        rows = cut_lineage(docs.repartitionByRange(order).sortWithinPartitions(order, "text").withColumn(
+            "row", F.monotonically_increasing_id()))
+        found = remove_repeats(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+        return rows.select("row", "doc_id").join(found, "row").drop("row")
     text = F.coalesce("text", F.lit(""))
     whole = cut_lineage(docs.select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256")))
