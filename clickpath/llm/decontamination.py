@@ -24,6 +24,9 @@ PHRASE_WORDS = 10
 #: Benchmark text that is sent to the tasks at once.
 BLOCK_BYTES = 16 << 20
 
+#: Documents that one index holds.
+INDEXED_DOCUMENTS = 256
+
 #: Maps A-Z to lower case and everything that is no letter or digit to a space.
 #: Bytes above 127 belong to letters of other scripts and stay.
 FOLD = bytes(
@@ -106,7 +109,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _scan(phrases: Phrases, kept: list[str], schema: pa.Schema) -> Callable[
         [Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, INDEXED_DOCUMENTS) for b in batches for i in range(0, b.num_rows, INDEXED_DOCUMENTS)):
             found = phrases.find(batch.column("text").to_pylist())
             if "contamination" in batch.schema.names:  # from the benchmark's earlier blocks
                 for i, old in enumerate(batch.column("contamination").to_pylist()):
