@@ -6,6 +6,9 @@ All but the last return documents with the same columns.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from clickpath.llm.near_dedup import near_duplicates
 from clickpath.llm.sharding import shard_documents
 from clickpath.sources.storage import cut_lineage
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 #: Ids to drop that are sent to every task; more of them are joined instead.
 BROADCAST_IDS = 1_000_000
 
@@ -32,6 +37,20 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
 
 
+def _every_row_has_an_id(stage: Stage) -> Stage:
+    """Where ids are missing, let numbers stand in for all ids while ``stage`` runs."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if docs.where("doc_id IS NULL").isEmpty():
+            return stage(spark, docs, sf_dir)
+        numbered = cut_lineage(docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+        return stage(spark, numbered, sf_dir).withColumn("doc_id", F.col("_doc_id")).select(docs.columns)
+
+    return run_stage
+
+
+@_every_row_has_an_id
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in no language: without letters, or noise. Empty texts go too."""
     judged = identify_language(docs, F.col("text"), F.col("lang"), F.lit(""), F.col("source"), keep=["doc_id"])
@@ -54,6 +73,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(F.size("contamination.spans") == 0).select(docs.columns)
 
 
+@_every_row_has_an_id
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights.
 
