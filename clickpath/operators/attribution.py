@@ -23,14 +23,13 @@ is eligible whenever it is, is equally close, and wins the tie. The reduction
 runs in two salted window passes so that a hot bot address never lands in one
 task whole. Conversions with an eligible click at distance 0 (the same
 address) are settled by an equi-join on the address and a minimum. The other
-conversions are left-joined to the reduced clicks on (keys, address family)
-with the time condition as a residual, in a sort-merge join whose hot keys are
-split over salted tasks; the top-1 window over the conversion id sees only
-numeric columns, and Spark inserts a partial group limit before its shuffle,
-so each map task forwards one row per conversion. Join and window keys lead
-with a 64-bit hash of the text keys so sorts compare longs first. The reduced
-inputs are written to the checkpoint folder once, since several stages read
-them.
+conversions descend through the addresses of their key (see
+:mod:`clickpath.operators.nearest`), so a hot key costs each of them a few
+hundred bounds instead of a comparison with all its clicks. With a look-back
+they are joined to the clicks of two time buckets, hot keys split over salted
+tasks. Join and window keys lead with a 64-bit hash of the text keys so sorts
+compare longs first. The reduced inputs are written to the checkpoint folder
+once, since several stages read them.
 """
 
 from __future__ import annotations
@@ -50,6 +49,7 @@ from clickpath.functions.addresses import (
     segments,
 )
 from clickpath.functions.logs import is_ipv4
+from clickpath.operators.nearest import nearest_addresses
 from clickpath.sources.storage import cut_lineage
 
 DEFAULT_KEYS = ("ad_id", "user_agent")
@@ -196,15 +196,12 @@ def _pair_condition(keys: Sequence[str], family_col: str, click_family_col: str,
     return cond
 
 
-def _with_lookback_buckets(conv: DataFrame, clicks: DataFrame, lookback: int | None):
+def _with_lookback_buckets(conv: DataFrame, clicks: DataFrame, lookback: int):
     """Add a time-bucket equi-key so a bounded look-back joins only nearby clicks.
 
     Buckets are ``lookback`` wide; a conversion in bucket b can only match clicks
     in buckets b-1 and b, so each conversion is joined twice, once per bucket.
-    Without a look-back both sides get the same constant bucket.
     """
-    if lookback is None:
-        return conv.withColumn("_bucket", F.lit(0)), clicks.withColumn("_c_bucket", F.lit(0))
     width = F.lit(int(lookback))
     conv_b = conv.withColumn(
         "_bucket",
@@ -401,7 +398,37 @@ def attribute(
     ).withColumn("_c_jk", F.xxhash64(*[F.col(f"c_{k}") for k in keys], F.col("c_family")))
     reduced = cut_lineage(reduced)
     exact, conv = _exact_address_winners(conv, reduced, keys, lookback)
-    conv_b, clicks_b = _with_lookback_buckets(conv, reduced, lookback)
+    closest = _closest_in_lookback if lookback is not None else _closest
+    best = closest(conv, reduced, keys, lookback).unionByName(exact)
+    return best.select(
+        "conversion_id",
+        "click_id",
+        "distance",
+        F.col("v_ipv4").alias("is_ipv4"),
+        "has_ip",
+        *(["rank_key"] if with_rank else []),
+    )
+
+
+def _closest(conv: DataFrame, clicks: DataFrame, keys: Sequence[str], lookback: None) -> DataFrame:
+    """The closest earlier click of each conversion, by a search through the addresses of its key."""
+    asked = conv.where(_not_null("v_time", "v_family", *keys)).select(
+        "conversion_id", F.array("_jk", F.xxhash64(F.lit("second"), *keys, "v_family")).alias("key"), "v_time", "v_family", "v_octets", "v_parts")
+    given = clicks.select(
+        "click_id", F.array("_c_jk", F.xxhash64(F.lit("second"), *[f"c_{k}" for k in keys], "c_family")).alias("key"),
+        "c_time", "c_family", "c_octets", "c_parts")
+    best = nearest_addresses(asked, given).groupBy("conversion_id").agg(
+        F.min(F.struct("rank_key", "click_id")).alias("_best"))
+    rank_key = F.col("_best.rank_key")
+    distance = F.when(F.col("v_ipv4"), F.sqrt(rank_key.cast("double"))).otherwise(rank_key.cast("double") / F.lit(SEGMENT_UNIT))
+    return conv.join(best, "conversion_id", "left").select(
+        "conversion_id", "v_ipv4", F.col("v_ip").isNotNull().alias("has_ip"), F.col("_best.click_id").alias("click_id"),
+        rank_key.alias("rank_key"), distance.alias("distance"))
+
+
+def _closest_in_lookback(conv: DataFrame, clicks: DataFrame, keys: Sequence[str], lookback: int) -> DataFrame:
+    """The closest click in the look-back of each conversion, which bounds the pairs that are compared."""
+    conv_b, clicks_b = _with_lookback_buckets(conv, clicks, lookback)
     conv_b, clicks_b = _salt_hot_keys(conv_b, clicks_b)
     # The hash key leads the equi-join so sort-merge joins compare longs first.
     cond = (
@@ -425,15 +452,7 @@ def attribute(
             F.asc_nulls_last("rank_key"), F.asc_nulls_last("click_id")
         )
     )
-    best = pairs.withColumn("_rn", first).where("_rn = 1").unionByName(exact.withColumn("_rn", F.lit(1)))
-    return best.select(
-        "conversion_id",
-        "click_id",
-        "distance",
-        F.col("v_ipv4").alias("is_ipv4"),
-        "has_ip",
-        *(["rank_key"] if with_rank else []),
-    )
+    return pairs.withColumn("_rn", first).where("_rn = 1").drop("_rn")
 
 
 def candidate_pairs(
