@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickpath.functions.addresses import IPV4_OCTET_WEIGHTS, SEGMENT_WEIGHT_UNITS
 from clickpath.sources.storage import cut_lineage
@@ -127,6 +128,10 @@ def nearest_addresses(conversions: DataFrame, clicks: DataFrame) -> DataFrame:
     open_ = _addressed(conversions, "v_octets", "v_parts", "v_family").select(
         *facts, *_node(0), F.lit(0).cast("bigint").alias("least"), F.lit((1 << 63) - 1).alias("most"))
     for level in range(LEVELS):
+        if level == LEVELS - 1:
+            # A click known in one node rules out the others, before their addresses are looked at.
+            known = F.min("most").over(Window.partitionBy("conversion_id"))
+            open_ = open_.withColumn("most", known).where("least <= most")
         earlier = F.filter("children", lambda child: child["first"] < F.col("v_time"))
         open_ = (
             open_.join(_children(addresses, level), ["h1", "h2"])

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions import logs as L
 from clickpath.operators import attribution as attr
 from clickpath.sources import storage
 from clickpath.sources.tables import read_table
@@ -114,3 +115,71 @@ def unattributed_conversion_reasons(spark: SparkSession, data_dir: str) -> DataF
 def attribution_join_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per join key: conversions, clicks that can still win, pair bound and salts (the hot keys)."""
     return attr.join_load(*_inputs(spark, data_dir))
+
+
+def attribute_conversions_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each install to the closest earlier ad-server log line of its ad, straight from raw logs.
+
+    Each distinct line acts as a click. Lines without an ad id go to a
+    quarantine table and win nothing. The result, with the bid text of the
+    winning line and the ad's owner, is written keyed by conversion.
+    """
+    conversions = read_table(spark, data_dir, "ad_conversions")
+    lines = storage.cut_lineage(read_table(spark, data_dir, "ad_log_lines").select(
+        F.col("line_id").alias("click_id"), L.extract_ad_id("raw").alias("ad_id"),
+        L.extract_user_agent("raw").alias("user_agent"), L.extract_bid("raw").alias("bid"),
+        F.col("client_ip").alias("ip"), F.unix_millis("logged_at").alias("ts_ms"),
+    ).dropDuplicates(["click_id"]))
+    found = F.col("ad_id") != L.AD_ID_SENTINEL
+    storage.write_table(lines.where(~found).select(F.col("click_id").alias("line_id")),
+                        storage.output_path(spark, "log_lines_without_ad"))
+    owners = read_table(spark, data_dir, "ad_catalog").select("ad_id", "advertiser_acct_id")
+    result = (
+        attr.attribute(conversions, lines.where(found))
+        .join(lines.select("click_id", "bid"), "click_id", "left")
+        .join(attr.first_arrivals(conversions, "conversion_id", ["ad_id"]), "conversion_id")
+        .join(owners, "ad_id", "left")
+        .select("conversion_id", "advertiser_acct_id", F.col("click_id").alias("line_id"), "distance", "bid", "is_ipv4"))
+    return storage.write_keyed_table(result, "attributed_log_conversions", "conversion_id")
+
+
+STORED_ATTRIBUTION = "conversion_id bigint, click_id bigint, distance double, is_ipv4 boolean, rank_key bigint"
+
+
+def restate_attribution(spark: SparkSession, data_dir: str, cutoff: dt.datetime = AS_OF_CUTOFF,
+                        path: str | None = None) -> DataFrame:
+    """Bring the attribution stored as of ``cutoff`` up to date and list what changed.
+
+    Conversions that the table lacks meet all clicks; those it has meet only the
+    clicks that arrived since, as nothing else can beat their winner. Only new
+    and changed conversions are written: a batch of their own beside the stored
+    one at ``path``, which readers merge by the later batch. Each run writes both
+    batches anew, so it can be stopped and repeated.
+    """
+    path = path or storage.output_path(spark, "restated_attribution")
+    conversions, clicks = _inputs(spark, data_dir)
+    arrived = F.col("received_at") <= F.lit(cutoff)
+    columns = [c.split()[0] for c in STORED_ATTRIBUTION.split(", ")]
+    storage.append_batch(
+        attr.attribute(conversions.where(arrived), clicks.where(arrived), with_rank=True).select(columns), path, 0)
+    stored = spark.read.schema(STORED_ATTRIBUTION).parquet(f"{path}/{storage.BATCH_COLUMN}=0")
+    old = stored.select("conversion_id", F.col("click_id").alias("old_click_id"), F.col("rank_key").alias("old_rank"))
+
+    # Redeliveries of stored conversions are left out: their first arrival counts.
+    fresh = attr.attribute(conversions.join(old, "conversion_id", "left_anti"), clicks, with_rank=True).select(columns)
+    challengers = attr.attribute(conversions.where(arrived), clicks.where(~arrived), with_rank=True).select(columns).join(
+        old, "conversion_id").where(F.col("click_id").isNotNull() & (
+            F.col("old_click_id").isNull() | (F.struct("rank_key", "click_id") < F.struct(
+                F.col("old_rank").alias("rank_key"), F.col("old_click_id").alias("click_id")))))
+    change = F.when(F.col("old_click_id").isNull(), "gained").otherwise("replaced")
+    changes = fresh.select(*columns, F.lit("new").alias("change"), F.lit(None).cast("bigint").alias("old_click_id")).union(
+        challengers.select(*columns, change.alias("change"), "old_click_id"))
+    storage.append_batch(changes, path, 1)
+    return spark.read.parquet(f"{path}/{storage.BATCH_COLUMN}=1").select(
+        "conversion_id", "change", "old_click_id", F.col("click_id").alias("new_click_id"), "distance")
+
+
+def restated_table(spark: SparkSession, path: str) -> DataFrame:
+    """The attribution table that :func:`restate_attribution` keeps at ``path``."""
+    return storage.read_merged(spark, path, ["conversion_id"], [F.desc(storage.BATCH_COLUMN)], STORED_ATTRIBUTION).select(
+        "conversion_id", "click_id", "distance", "is_ipv4")

@@ -13,7 +13,7 @@ from clickpath.session import SETTINGS
 
 TABLES = (
     "ad_clicks", "ad_conversions", "ad_log_lines", "install_training",
-    "holdout_scores", "lr_models", "model_configs",
+    "holdout_scores", "lr_models", "model_configs", "ad_catalog",
 )
 
 
