@@ -51,25 +51,38 @@ def _addressed(rows: DataFrame, octets: str, parts: str, family: str) -> DataFra
     return rows.withColumn("path", F.when(F.col("ipv4"), F.transform("sizes", lambda n: n.cast("string"))).otherwise(text))
 
 
-def _children(addresses: DataFrame, level: int) -> DataFrame:
+def _large_nodes(addresses: DataFrame) -> DataFrame | None:
+    """Nodes whose children need several rows, and how many: p1, p2, rows. None if there are none.
+
+    An octet has 256 values, so only the parts of other addresses can make such nodes.
+    """
+    steps = F.array(*[F.struct(*[c.alias(name) for c, name in zip([*_node(i), *_node(i + 1)], ("p1", "p2", "h1", "h2"))])
+                      for i in range(LEVELS)])
+    large = cut_lineage(
+        addresses.where("parts IS NOT NULL").select(F.inline(steps)).distinct().groupBy("p1", "p2").count()
+        .where(F.col("count") > ROW_CHILDREN).select("p1", "p2", F.ceil(F.col("count") / ROW_CHILDREN).alias("rows")))
+    n = large.count()
+    return None if not n else F.broadcast(large) if n <= BROADCAST_NODES else large
+
+
+def _children(addresses: DataFrame, level: int, large: DataFrame | None) -> DataFrame:
     """Nodes of ``level`` with their children: h1, h2 and an array ``children``."""
     last = level + 1 == LEVELS
     own = [F.get("parts", i) for i in (range(level, PARTS) if last else [level])]
     spread = [] if last else list(range(level + 1, PARTS))
     nodes = addresses.select(
-        *[c.alias(f"p{c_}") for c, c_ in zip(_node(level), "12")], *_node(level + 1), "first", "sizes",
-        F.get("sizes", level).alias("size"), F.array(*own).alias("own"),
-    ).groupBy("p1", "p2", "h1", "h2").agg(
-        F.min("first").alias("first"), F.first("size").alias("size"), F.first("own").alias("own"),
-        F.array(*[F.min(F.get("sizes", i)) for i in spread]).cast("array<int>").alias("low"),
-        F.array(*[F.max(F.get("sizes", i)) for i in spread]).cast("array<int>").alias("high"))
-    child = F.struct("h1", "h2", "first", "size", "own", "low", "high")
-    large = cut_lineage(
-        nodes.groupBy("p1", "p2").count().where(F.col("count") > ROW_CHILDREN)
-        .select("p1", "p2", F.ceil(F.col("count") / ROW_CHILDREN).alias("rows")))
+        *[c.alias(name) for c, name in zip(_node(level), ("p1", "p2"))], *_node(level + 1), "first", "sizes",
+        F.get("sizes", level).alias("size"), F.array(*own).alias("own"))
+    if not last:  # the last level has a node for each address
+        nodes = nodes.groupBy("p1", "p2", "h1", "h2").agg(
+            F.min("first").alias("first"), F.first("size").alias("size"), F.first("own").alias("own"),
+            *[F.min(F.get("sizes", i)).alias(f"low{i}") for i in spread],
+            *[F.max(F.get("sizes", i)).alias(f"high{i}") for i in spread])
+    child = F.struct("h1", "h2", "first", "size", "own", *[
+        F.array(*[F.col(f"{end}{i}") for i in spread]).cast("array<int>").alias(end) for end in ("low", "high")])
     row = F.lit(0)
-    if n_large := large.count():
-        nodes = nodes.join(F.broadcast(large) if n_large <= BROADCAST_NODES else large, ["p1", "p2"], "left")
+    if large is not None:
+        nodes = nodes.join(large, ["p1", "p2"], "left")
         row = F.pmod("h1", F.coalesce("rows", F.lit(1)))
     return nodes.groupBy("p1", "p2", row.alias("row")).agg(F.collect_list(child).alias("children")).select(
         F.col("p1").alias("h1"), F.col("p2").alias("h2"), "children")
@@ -124,6 +137,7 @@ def nearest_addresses(conversions: DataFrame, clicks: DataFrame) -> DataFrame:
     placed = _addressed(clicks, "c_octets", "c_parts", "c_family")
     addresses = cut_lineage(placed.groupBy("key", "path").agg(
         F.min("c_time").alias("first"), F.first("sizes").alias("sizes"), F.first("parts").alias("parts")))
+    large = _large_nodes(addresses)
     facts = ["conversion_id", "v_time", "ipv4", "sizes", "parts"]
     open_ = _addressed(conversions, "v_octets", "v_parts", "v_family").select(
         *facts, *_node(0), F.lit(0).cast("bigint").alias("least"), F.lit((1 << 63) - 1).alias("most"))
@@ -134,7 +148,7 @@ def nearest_addresses(conversions: DataFrame, clicks: DataFrame) -> DataFrame:
             open_ = open_.withColumn("most", known).where("least <= most")
         earlier = F.filter("children", lambda child: child["first"] < F.col("v_time"))
         open_ = (
-            open_.join(_children(addresses, level), ["h1", "h2"])
+            open_.join(_children(addresses, level, large), ["h1", "h2"])
             .select(*facts, "most", F.transform(earlier, _judged(level)).alias("near"))
             .withColumn("most", F.least("most", F.array_min(F.transform("near", lambda n: n["most"]))))
             .select(*facts, "most", F.explode(F.filter("near", lambda n: n["least"] <= F.col("most"))).alias("node"))
