@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import operator
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -48,6 +50,9 @@ FAN_IN = 16
 #: Characters that are aligned at once.
 SLICE_CHARS = 1 << 21
 
+#: Units that a task remembers; it starts anew when it has more.
+KNOWN_UNITS = 300_000
+
 #: Token pairs whose counts are sent to every task; more of them are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
@@ -99,14 +104,19 @@ class Aligner:
         # This tokenizer puts the space before the text by itself, unless the text is empty.
         return a, [b or [self.second.piece_to_id("▁")] for b in self.second.encode(units, num_threads=1)]
 
-    def _spells(self, unit: str, a: list[int], b: list[int]) -> bool:
-        whole = f" {unit}".encode("utf-8", "replace")
-        return whole == b"".join(self.bytes_a[i] for i in a) == b"".join(self.bytes_b[i] for i in b)
+    def _spelled(self, units: list[str], a: list[list[int]], b: list[list[int]]) -> np.ndarray:
+        """Whether the tokens of both tokenizers spell each unit byte by byte."""
+        whole = [f" {u}".encode("utf-8", "replace") for u in units]
+        sound = np.ones(len(units), bool)
+        for tokens, spelling in ((a, self.bytes_a), (b, self.bytes_b)):
+            own = [b"".join([spelling[i] for i in ids]) for ids in tokens]
+            sound &= np.fromiter(map(operator.eq, own, whole), bool, len(units))
+        return sound
 
     def align(self, units: list[str]) -> dict[str, np.ndarray | list[str]]:
         """For each unit whether its tokens spell it, its counts, its groups and its linked pairs."""
         a, b = self._tokens(units)
-        sound = np.fromiter((self._spells(u, x, y) for u, x, y in zip(units, a, b)), bool, len(units))
+        sound = self._spelled(units, a, b)
         a = [x if s else [] for x, s in zip(a, sound)]
         b = [x if s else [] for x, s in zip(b, sound)]
         n_a, n_b = np.array([len(x) for x in a], np.int64), np.array([len(x) for x in b], np.int64)
@@ -170,23 +180,44 @@ def _sums(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 @functools.cache
 def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return Aligner(byte_level, pieces)
 
 
-def _parts_of(aligner: Aligner, at: list[int], ids: list[int | None], places: list[int], texts: list[str]) -> pa.RecordBatch:
+class Memory:
+    """Aligned units, so that those which come again are not tokenized again."""
+
+    def __init__(self, aligner: Aligner) -> None:
+        self.aligner = aligner
+        self.number: dict[str, int] = {}
+        self.found = aligner.align([])
+
+    def number_units(self, texts: list[str]) -> list[np.ndarray]:
+        """The units of each text by number; ``found`` has what is known of them."""
+        if len(self.number) > KNOWN_UNITS:
+            self.__init__(self.aligner)
+        number, before = self.number, len(self.number)
+        units = [np.array([number.setdefault(u, len(number)) for u in SEAM.split(t)]) for t in texts]
+        if len(number) > before:
+            for column, new in self.aligner.align(list(islice(number, before, None))).items():
+                old = self.found[column]
+                self.found[column] = old + new if isinstance(old, list) else np.concatenate([old, new])
+        return units
+
+
+def _parts_of(memory: Memory, at: list[int], ids: list[int | None], places: list[int], texts: list[str]) -> pa.RecordBatch:
     """Align closed texts: counts, groups and distinct linked pairs of each."""
-    number: dict[str, int] = {}
-    units = [np.fromiter((number.setdefault(u, len(number)) for u in SEAM.split(t)), np.int64) for t in texts]
-    found = aligner.align(list(number))
+    units = memory.number_units(texts)
+    found, known_units = memory.found, len(memory.number)
     # Distinct units of each text, and from them its distinct pairs.
     sizes = np.array([len(u) for u in units])
-    key, count = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(number) + np.concatenate(units), return_counts=True)
-    text, unit = key // len(number), key % len(number)
+    key, count = np.unique(np.repeat(np.arange(len(texts)), sizes) * known_units + np.concatenate(units), return_counts=True)
+    text, unit = key // known_units, key % known_units
     n_pairs = found["n_pairs"][unit]
     start = np.cumsum(found["n_pairs"]) - found["n_pairs"]
     place = np.repeat(start[unit] - (np.cumsum(n_pairs) - n_pairs), n_pairs) + np.arange(n_pairs.sum())
-    known, pair = np.unique(found["pairs"], return_inverse=True)
-    key, back = np.unique(np.repeat(text, n_pairs) * max(1, len(known)) + pair[place], return_inverse=True)
+    known, pair = np.unique(found["pairs"][place], return_inverse=True)
+    key, back = np.unique(np.repeat(text, n_pairs) * max(1, len(known)) + pair, return_inverse=True)
     times = _sums(back, found["times"][place] * np.repeat(count, n_pairs), len(key))
     ends = np.searchsorted(key // max(1, len(known)), np.arange(len(texts) + 1))
     sums = {c: _sums(text, found[c][unit] * count, len(texts)) for c in ("n_a", "n_b", "n_groups", "n_links")}
@@ -206,14 +237,14 @@ def _parts_of(aligner: Aligner, at: list[int], ids: list[int | None], places: li
 
 def _align(byte_level: bytes, pieces: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_level, pieces)
+        memory = Memory(_aligner(byte_level, pieces))
         for batch in batches:
             first, chars, lengths = 0, 0, batch.column("chars").to_pylist()
             for i, n in enumerate(lengths):
                 chars += n
                 if chars >= SLICE_CHARS or i == len(lengths) - 1:
                     rows = batch.slice(first, i + 1 - first)
-                    yield _parts_of(aligner, *[rows.column(c).to_pylist() for c in ("at", "doc_id", "place", "text")])
+                    yield _parts_of(memory, *[rows.column(c).to_pylist() for c in ("at", "doc_id", "place", "text")])
                     first, chars = i + 1, 0
 
     return align
