@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickpath.llm.common import read
 from clickpath.sources.storage import cut_lineage
@@ -26,33 +27,35 @@ PATTERNS = {
 EXAMPLE_OWNERS = 3
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """The matches of one kind: an array of (start, kind_no, end, kind, value).
+def _pieces(text: Column, kind: str) -> Column:
+    """The matches of one kind in their order, each with the length of the text between it and the one before.
 
-    The text between the matches, which ``split`` returns, tells where they are.
+    That text is what ``split`` returns. Its last piece has no match.
     """
-    pattern, group, least = PATTERNS[kind]
+    pattern, group, _ = PATTERNS[kind]
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    lengths = F.zip_with(F.transform(gaps, F.length), F.transform(matches, F.length),
-                         lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["end"] + piece["gap"]
-        end = begin + F.coalesce(piece["match"], F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"))
-        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    placed = F.aggregate(lengths, start, step, lambda state: state["spans"])
-    number = list(PATTERNS).index(kind)
-    found = F.zip_with(F.slice(placed, F.lit(1), F.size(matches)), values, lambda span, value: F.struct(
-        span["start"].alias("start"), F.lit(number).alias("kind_no"), span["end"].alias("end"),
-        F.lit(kind).alias("kind"), value.alias("value")))
-    kept = F.filter(found, lambda span: F.length(span["value"]) >= least)
-    nothing = F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>")
-    return F.when(text.rlike(pattern), kept).otherwise(nothing)
+    sizes = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(
+        F.length(gap).alias("gap"), F.length(match).alias("size")))
+    pieces = F.zip_with(sizes, values, lambda piece, value: F.struct(
+        F.lit(list(PATTERNS).index(kind)).alias("kind_no"), F.lit(kind).alias("kind"),
+        piece["gap"].alias("gap"), piece["size"].alias("size"), value.alias("value")))
+    nothing = F.array().cast("array<struct<kind_no:int,kind:string,gap:int,size:int,value:string>>")
+    return F.when(text.rlike(pattern), pieces).otherwise(nothing)
+
+
+def _placed(scanned: DataFrame) -> DataFrame:
+    """One row for each candidate, with its ``span``: start, kind_no, end, kind and value."""
+    so_far = (Window.partitionBy("row", "kind_no").orderBy("n")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end = F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")
+    least = F.get(F.lit([least for _, _, least in PATTERNS.values()]), F.col("kind_no"))
+    return (
+        scanned.select("row", "repository", "owner", F.posexplode("pieces").alias("n", "piece"))
+        .select("row", "repository", "owner", "n", "piece.*").where("size IS NOT NULL")
+        .withColumn("end", end).where(F.length("value") >= least)
+        .select("row", "repository", "owner", F.struct(
+            (F.col("end") - F.col("size")).alias("start"), "kind_no", "end", "kind", "value").alias("span")))
 
 
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
@@ -68,13 +71,12 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    spans = F.sort_array(F.concat(*[_spans(text, kind) for kind in PATTERNS]))
+    pieces = F.concat(*[_pieces(text, kind) for kind in PATTERNS])
     scanned = cut_lineage(docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), spans.alias("spans")))
-    candidates = scanned.select("row", "repository", "owner", F.explode("spans").alias("span")).withColumn(
-        "key", F.xxhash64("span.value"))
+        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), pieces.alias("pieces")))
+    candidates = cut_lineage(_placed(scanned).withColumn("key", F.xxhash64("span.value")))
     ownership = candidates.groupBy("key").agg(
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
     value = F.col("span.value")
@@ -103,9 +105,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     a span of the kind ``live``.
     """
     found = F.col("found")
-    live = F.array_distinct(F.transform(F.filter(found, lambda s: s["live"]), lambda s: F.struct(
-        (s["end"] - s["n_chars"]).alias("start"), F.lit(len(PATTERNS)).alias("kind_no"),
-        s["end"].alias("end"), F.lit("live").alias("kind"))))
+    # Start and end in one number, as distinct numbers are found by hash and distinct structs pair by pair.
+    places = F.array_distinct(F.transform(F.filter(found, lambda s: s["live"]), lambda s: F.shiftleft(
+        (s["end"] - s["n_chars"]).cast("long"), 32) + s["end"]))
+    live = F.transform(places, lambda place: F.struct(
+        F.shiftright(place, 32).cast("int").alias("start"), F.lit(len(PATTERNS)).alias("kind_no"),
+        place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end"), F.lit("live").alias("kind")))
     plain = F.transform(found, lambda s: F.struct(s["start"], s["kind_no"], s["end"], s["kind"]))
     counts = [_count(found, kind).alias(f"n_{kind}") for kind in PATTERNS]
     return scan_secrets(read(spark, data_dir, "documents")).select(
