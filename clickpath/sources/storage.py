@@ -212,6 +212,25 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
 
 
+def append_groups(rows: DataFrame, path: str, groups: list[str], batch_id: int) -> None:
+    """Write one micro-batch's rows into the folders of their ``groups``, replacing a replayed attempt."""
+    (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).hint("rebalance", *groups)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*groups, BATCH_COLUMN).parquet(path))
+
+
+def read_groups(spark: SparkSession, path: str, group: str, values: list, schema: str, before: int) -> DataFrame:
+    """Rows that batches below ``before`` stored for some values of ``group``; no other folder is read or listed."""
+    folders = []
+    for value in values:
+        fs, hpath = _fs_and_path(spark, f"{path}/{group}={value}")
+        if fs.exists(hpath):
+            folders.append(f"{path}/{group}={value}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, {BATCH_COLUMN} int").option("basePath", path).parquet(*folders)
+    return stored.where(F.col(BATCH_COLUMN) < before).drop(BATCH_COLUMN, group)
+
+
 def read_merged(spark: SparkSession, path: str, key: list[str], prefer: list,
                 schema: str) -> DataFrame:
     """One row per key from a keyed log: the row that sorts first by ``prefer``.
