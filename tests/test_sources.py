@@ -70,3 +70,10 @@ def test_cluster_needs_a_shared_output_folder(master, warehouse, root):
             storage.output_root(session)
     else:
         assert storage.output_root(session) == root
+
+
+def test_tables_go_beside_shared_checkpoints_when_the_warehouse_is_local():
+    conf = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse", "spark.checkpoint.dir": "hdfs://store/checkpoints/"}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: conf.get(key, default)),
+                              sparkContext=SimpleNamespace(master="spark://head:7077"))
+    assert storage.output_root(session) == "hdfs://store/checkpoints/clickpath"
