@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.operators import attribution as A
 from clickpath.plans.sql import load
@@ -132,6 +133,51 @@ def test_random_against_brute_force(spark, seed, lookback):
     assert got == _brute_force(clicks, convs, lookback)
 
 
+@pytest.mark.parametrize("few", [0, 12])
+@pytest.mark.parametrize("lookback", [None, 15, 4])
+def test_keys_with_many_clicks_against_brute_force(spark, monkeypatch, few, lookback):
+    """The search through a key's addresses finds what its comparison with all clicks does."""
+    monkeypatch.setattr(A, "SMALL_KEY_CLICKS", few)
+    clicks, convs = _random_rows(8)
+    conv_df, click_df = _frames(spark, clicks, convs)
+    got = {r["conversion_id"]: r["click_id"] for r in A.attribute(conv_df, click_df, lookback=lookback).collect()}
+    assert got == _brute_force(clicks, convs, lookback)
+
+
+def test_look_back_forms_no_pairs(spark, monkeypatch):
+    """One key with all clicks and conversions: rows grow with the clicks, not with the pairs."""
+    monkeypatch.setattr(A, "_pairs", None)
+    monkeypatch.setattr(A, "_salt_hot_keys", None)
+    clicks = [(i, 1, i, f"10.0.{i % 7}.{i % 250}", "u") for i in range(1, 601)]
+    convs = [(1000 + i, 1, 2 * i, f"10.0.9.{i % 250}", "u") for i in range(300)]
+    conv_df, click_df = _frames(spark, clicks, convs)
+    got = {r["conversion_id"]: r["click_id"] for r in A.attribute(conv_df, click_df, lookback=100).collect()}
+    assert got == _brute_force(clicks, convs, 100)
+
+
+@pytest.mark.parametrize("few", [0, 12, 256])
+def test_bags_hold_the_pairs_of_each_conversion(spark, monkeypatch, few):
+    monkeypatch.setattr(A, "SMALL_KEY_CLICKS", few)
+    monkeypatch.setattr(A, "HOT_KEY_PAIRS", 5)
+    clicks, convs = _random_rows(9)
+    conv_df, click_df = _frames(spark, clicks, convs)
+    expected = {v[0]: sorted({(c[0], c[2], c[3]) for c in clicks if None not in c + v and c[1] == v[1] and c[4] == v[4]
+                              and c[2] < v[2] and _is_v4(c[3]) == _is_v4(v[3])}) for v in convs}
+    rows = A.candidate_click_bags(conv_df, click_df).collect()
+    assert len(rows) == len(expected)
+    assert {r[0]: [tuple(c) for c in r[1]] for r in rows} == expected
+
+
+def test_pairs_of_one_key_meet_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(A, "HOT_KEY_PAIRS", 100)
+    clicks = [(i, 1, i, "10.0.0.1", "u") for i in range(60)]
+    convs = [(1000 + i, 1, 100, "10.0.0.2", "u") for i in range(40)]
+    pairs = A.candidate_pairs(*_frames(spark, clicks, convs))
+    sizes = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in sizes) == 60 * 40
+    assert max(r[1] for r in sizes) <= 60 * 40 / 4
+
+
 def test_hot_keys_split_over_salts(spark, monkeypatch):
     """Forcing every key to be hot must not change a single winner."""
     monkeypatch.setattr(A, "HOT_KEY_PAIRS", 3)
