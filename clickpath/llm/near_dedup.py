@@ -93,14 +93,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame
         .select("a", "b", "one", "other").mapInArrow(run, "a long, b long"))
 
 
-def _compare_apart(members: np.ndarray, parts: np.ndarray, slices: np.ndarray, band: int, across: bool,
-                   sketches: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Similar members of one band that are in different components.
+def _candidates(parts: np.ndarray, slices: np.ndarray, band: int, sketches: np.ndarray,
+                least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Similar members of one band that are in different ``parts``: one's place and those of the others.
 
     A pair is reported in the first band that it shares only. It meets there, as
-    band keys are made from the same bytes.
+    band keys are made from the same bytes. ``parts`` may change on the way.
     """
-    for i in range(len(members) - 1):
+    across = len(np.unique(slices)) > 1
+    for i in range(len(parts) - 1):
         apart = parts[i + 1:] != parts[i]
         if across:
             apart &= slices[i + 1:] != slices[i]
@@ -110,24 +111,56 @@ def _compare_apart(members: np.ndarray, parts: np.ndarray, slices: np.ndarray, b
             rest, same = rest[near := same.sum(axis=1) >= least], same[near]
             shared = same.reshape(-1, BANDS, ROWS).all(axis=2)
             rest = rest[shared.argmax(axis=1) == band]
-            yield np.full(len(rest), members[i]), members[rest]
+            if len(rest):
+                yield i, rest
 
 
-def _apart(buckets: DataFrame, least: int) -> DataFrame:
-    """Candidate pairs within each group of ``buckets``, which is sorted by group."""
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, dict[str, np.ndarray], np.ndarray]]:
+    """Each cell of rows sorted by key and cell, with its numbers and its sketches."""
+    for table in whole_groups(batches, ["key", "cell"]):
+        key = np.column_stack([table.column(c).to_numpy() for c in ("key", "cell")])
+        edges = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *edges], [*edges, len(key)]):
+            cell = table.slice(start, end - start)
+            sketches = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+            yield cell, {c: cell.column(c).to_numpy() for c in ("id", "component", "slice", "band")}, sketches
+
+
+def _undecided(buckets: DataFrame, least: int) -> DataFrame:
+    """The rows of ``buckets``, without sketches, that have a candidate in their cell."""
+    names = ["id", "key", "band", "cell", "component", "slice"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, own, sketches in _cells(batches):
+            found = np.zeros(len(sketches), bool)
+            for i, rest in _candidates(own["component"], own["slice"], own["band"][0], sketches, least):
+                found[i] = found[rest] = True
+            if found.any():
+                yield from cell.select(names).filter(pa.array(found)).combine_chunks().to_batches()
+
+    return buckets.mapInArrow(run, "id long, key long, band int, cell long, component long, slice long")
+
+
+def _links_apart(buckets: DataFrame, least: int, similarity: int) -> DataFrame:
+    """Links (a, b) that join the components of each cell of ``buckets``, which has texts.
+
+    Candidates are compared on their full shingle sets. Those that a link has
+    joined are not compared again, so a cell has fewer links than members.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key", "cell"]):
-            columns = {c: table.column(c).to_numpy() for c in ("key", "band", "cell", "id", "component", "slice")}
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-            key = np.column_stack([columns["key"], columns["cell"]])
-            edges = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-            for start, end in zip([0, *edges], [*edges, len(key)]):
-                own = {c: v[start:end] for c, v in columns.items()}
-                across = len(np.unique(own["slice"])) > 1
-                for a, b in _compare_apart(own["id"], own["component"], own["slice"], own["band"][0], across,
-                                           sketches[start:end], least):
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        for cell, own, sketches in _cells(batches):
+            sets = [shingle_set(text) for text in cell.column("text").to_pylist()]
+            parts, links = own["component"].copy(), []
+            for i, rest in _candidates(parts, own["slice"], own["band"][0], sketches, least):
+                for j in rest:
+                    if parts[j] != parts[i]:
+                        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * shared >= similarity * (len(sets[i]) + len(sets[j]) - shared):
+                            links.append((own["id"][i], own["id"][j]))
+                            parts[parts == parts[j]] = parts[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(ids) for ids in zip(*links)], names=["a", "b"])
 
     return buckets.mapInArrow(run, "a long, b long")
 
@@ -176,7 +209,14 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     buckets = (
         cells.select("key", "band", "cell", "id", "component", "slice").join(sketches, "id")
         .repartition("key", "cell").sortWithinPartitions("key", "cell"))
-    more = _confirmed(_apart(buckets, least), texts, similarity)
+    # Texts go to the cells where their sketches leave a doubt, not to every pair.
+    undecided = _undecided(buckets, least).groupBy("id").agg(
+        F.collect_list(F.struct("key", "band", "cell", "component", "slice")).alias("cells"))
+    compared = (
+        undecided.join(sketches, "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
+        .select("id", "sketch", "text", F.inline("cells"))
+        .repartition("key", "cell").sortWithinPartitions("key", "cell"))
+    more = _links_apart(compared, least, similarity)
     stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(stars.union(more))
 
