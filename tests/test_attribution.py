@@ -168,6 +168,16 @@ def test_bags_hold_the_pairs_of_each_conversion(spark, monkeypatch, few):
     assert {r[0]: [tuple(c) for c in r[1]] for r in rows} == expected
 
 
+@pytest.mark.parametrize("ipv4", [True, False])
+def test_distances_form_pairs_of_their_own_addresses_only(spark, monkeypatch, ipv4):
+    met, form = [], A._pairs
+    monkeypatch.setattr(A, "_pairs", lambda conv, clicks: met.append((conv, clicks)) or form(conv, clicks))
+    job = A.ipv4_pair_distance if ipv4 else A.ipv6_pair_distance
+    assert job(*_frames(spark, CLICKS, CONVERSIONS)).count() > 0
+    (conv, clicks), = met
+    assert {r[0] for r in conv.select("v_ipv4").collect() + clicks.select("c_ipv4").collect()} == {ipv4}
+
+
 def test_pairs_of_one_key_meet_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(A, "HOT_KEY_PAIRS", 100)
     clicks = [(i, 1, i, "10.0.0.1", "u") for i in range(60)]
