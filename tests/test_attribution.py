@@ -168,6 +168,19 @@ def test_bags_hold_the_pairs_of_each_conversion(spark, monkeypatch, few):
     assert {r[0]: [tuple(c) for c in r[1]] for r in rows} == expected
 
 
+def test_bags_form_no_pairs(spark, monkeypatch):
+    """A busy key's conversions take their clicks from copies of one array, whatever the number of copies."""
+    monkeypatch.setattr(A, "_pairs", None)
+    monkeypatch.setattr(A, "SMALL_KEY_CLICKS", 0)
+    monkeypatch.setattr(A, "BAG_CONVERSIONS", 7, raising=False)
+    clicks = [(i, 1, i % 50, "10.0.0.1", "u") for i in range(120)]
+    convs = [(1000 + i, 1, i, "10.0.0.2", "u") for i in range(60)] + [(2000, 1, None, "10.0.0.2", "u"), (2001, 1, 9, None, "u")]
+    rows = A.candidate_click_bags(*_frames(spark, clicks, convs)).collect()
+    assert len(rows) == len(convs)
+    assert {r[0]: [c[0] for c in r[1]] for r in rows} == {
+        v[0]: [c[0] for c in clicks if None not in v and c[2] < v[2]] for v in convs}
+
+
 @pytest.mark.parametrize("ipv4", [True, False])
 def test_distances_form_pairs_of_their_own_addresses_only(spark, monkeypatch, ipv4):
     met, form = [], A._pairs
