@@ -191,6 +191,16 @@ def test_distances_form_pairs_of_their_own_addresses_only(spark, monkeypatch, ip
     assert {r[0] for r in conv.select("v_ipv4").collect() + clicks.select("c_ipv4").collect()} == {ipv4}
 
 
+def test_conversions_of_one_root_are_shared_by_tasks(spark):
+    from clickpath.operators import nearest
+
+    conversions = spark.createDataFrame([(i, 1, 2) for i in range(1000)], "conversion_id long, h1 long, h2 long")
+    nodes = spark.createDataFrame([(1, 2, [3])], "h1 long, h2 long, children array<int>")
+    sizes = nearest._at_nodes(conversions, nodes, 0).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in sizes) == 1000
+    assert max(r[1] for r in sizes) < 600
+
+
 def test_pairs_of_one_key_meet_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(A, "HOT_KEY_PAIRS", 100)
     clicks = [(i, 1, i, "10.0.0.1", "u") for i in range(60)]
