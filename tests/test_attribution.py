@@ -168,6 +168,17 @@ def test_bags_hold_the_pairs_of_each_conversion(spark, monkeypatch, few):
     assert {r[0]: [tuple(c) for c in r[1]] for r in rows} == expected
 
 
+@pytest.mark.parametrize("lookback", [None, 15])
+def test_conversions_named_by_several_values(spark, monkeypatch, lookback):
+    """Keys with many clicks are searched whatever the type of the conversion's id."""
+    monkeypatch.setattr(A, "SMALL_KEY_CLICKS", 0)
+    clicks, convs = _random_rows(3)
+    conv_df, click_df = _frames(spark, clicks, convs)
+    named = conv_df.withColumn("version", F.struct("conversion_id", F.lit(True).alias("old")))
+    rows = A.attribute(named, click_df, lookback=lookback, conversion_id="version").collect()
+    assert {r["conversion_id"][0]: r["click_id"] for r in rows} == _brute_force(clicks, convs, lookback)
+
+
 def test_bags_form_no_pairs(spark, monkeypatch):
     """A busy key's conversions take their clicks from copies of one array, whatever the number of copies."""
     monkeypatch.setattr(A, "_pairs", None)
