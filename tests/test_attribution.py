@@ -222,6 +222,18 @@ def test_pairs_of_one_key_meet_in_several_tasks(spark, monkeypatch):
     assert max(r[1] for r in sizes) <= 60 * 40 / 4
 
 
+def test_cells_copy_arrays_and_not_rows(spark, monkeypatch):
+    """A busy key's rows are copied as few arrays, in no more cells than there are tasks."""
+    monkeypatch.setattr(A, "HOT_KEY_PAIRS", 10)
+    monkeypatch.setattr(A, "PAIR_TASKS", 6)
+    met, split = [], A._salt_hot_keys
+    monkeypatch.setattr(A, "_salt_hot_keys", lambda *rows: met.append(split(*rows)) or met[0])
+    clicks = [(i, 1, i, "10.0.0.1", "u") for i in range(60)] * 2
+    convs = [(1000 + i, 1, 30, "10.0.0.2", "u") for i in range(40)]
+    assert A.ipv4_pair_distance(*_frames(spark, clicks, convs)).count() == 30 * 40
+    assert met[0][0].count() <= 12 and met[0][1].count() <= 12
+
+
 def test_hot_keys_split_over_salts(spark, monkeypatch):
     """Forcing every key to be hot must not change a single winner."""
     monkeypatch.setattr(A, "HOT_KEY_PAIRS", 3)
