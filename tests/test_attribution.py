@@ -266,6 +266,18 @@ def test_counts_without_pairs_match_pair_counts(spark):
     assert counts == expected
 
 
+def test_clicks_are_counted_after_one_shuffle(spark):
+    """Copies and clicks of one instant count right, and clicks pass through a single aggregation."""
+    clicks = [(i, 1, i // 3, "10.0.0.1", "u") for i in range(30)] * 2
+    convs = [(1000 + i, 1, i, "10.0.0.2", "u") for i in range(12)]
+    conv_df, click_df = _frames(spark, clicks, convs)
+    counts = A.candidate_click_counts(conv_df, click_df, bucket_ms=4).collect()
+    assert {r[0]: r[1] for r in counts} == {1000 + i: 3 * min(i, 10) for i in range(12)}
+    events = A._click_count_events(click_df, list(A.DEFAULT_KEYS), "click_id", "ts_ms", "ip")
+    events.collect()
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 def test_salted_plan_matches_sql_on_real_tables(spark, monkeypatch):
     monkeypatch.setattr(A, "HOT_KEY_PAIRS", 50)
     from clickpath.plans.attribution import _attributed
